@@ -17,29 +17,40 @@ from farebox.functions import day_name
 UNKNOWN_LINE = "UNKNOWN"
 
 
+def lowest_names(rides: DataFrame, keys: list[str]) -> DataFrame:
+    """Lowest ``station_complex`` (byte order) per key.
+
+    Distinct (key, name) pairs are taken first with a hash aggregate, so the string
+    minimum, which Spark evaluates with a sort-based aggregate, only sorts that small set.
+    """
+    pairs = rides.select(*keys, "station_complex").distinct()
+    return pairs.groupBy(*keys).agg(F.min("station_complex").alias("station_complex"))
+
+
 def daily_station_totals(rides: DataFrame) -> DataFrame:
     """One row per station and date: summed ridership, rows summed and lowest name that day."""
-    return (rides.groupBy("station_complex_id", "date")
-                 .agg(F.min("station_complex").alias("station_complex"),
-                      F.sum("ridership").alias("riders"),
-                      F.count(F.lit(1)).alias("n_rows"))
-                 .select("station_complex_id", "date", "station_complex", "riders", "n_rows"))
+    keys = ["station_complex_id", "date"]
+    sums = (rides.groupBy(*keys)
+                 .agg(F.sum("ridership").alias("riders"), F.count(F.lit(1)).alias("n_rows")))
+    return (sums.join(lowest_names(rides, keys), keys)
+                .select("station_complex_id", "date", "station_complex", "riders", "n_rows"))
 
 
 def top_stations(rides: DataFrame, k: int = 10) -> DataFrame:
     """The k stations with the highest average daily ridership.
 
     The average is over the dates on which a station has rows; an absent date is not
-    a zero. Ties go to the lower station id; ranks are 1..k without gaps.
+    a zero. Ties go to the lower station id; ranks are 1..k without gaps. The name is
+    the station's lowest ``station_complex``, looked up for the k winners only.
     """
-    daily = daily_station_totals(rides)
-    per_station = (daily.groupBy("station_complex_id")
-                        .agg(F.min("station_complex").alias("station_complex"),
-                             F.avg("riders").alias("avg_daily_ridership")))
-    top = per_station.orderBy(F.desc("avg_daily_ridership"), F.asc("station_complex_id")).limit(k)
-    order = Window.orderBy(F.desc("avg_daily_ridership"), F.asc("station_complex_id"))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"),
-                      "station_complex_id", "station_complex", "avg_daily_ridership")
+    daily = rides.groupBy("station_complex_id", "date").agg(F.sum("ridership").alias("riders"))
+    per_station = daily.groupBy("station_complex_id").agg(
+        F.avg("riders").alias("avg_daily_ridership"))
+    order = [F.desc("avg_daily_ridership"), F.asc("station_complex_id")]
+    top = per_station.orderBy(*order).limit(k)
+    named = top.join(lowest_names(rides, ["station_complex_id"]), "station_complex_id", "left")
+    return named.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                        "station_complex_id", "station_complex", "avg_daily_ridership")
 
 
 def rank_hours(per_hour: DataFrame, total: str) -> DataFrame:
