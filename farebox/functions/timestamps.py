@@ -49,3 +49,9 @@ def reading_timestamp(reading_date: Column | str, reading_time: Column | str) ->
                    F.substring(d, 4, 2), F.lit(" "), t)
     ok = d.rlike(r"^\d{2}/\d{2}/\d{4}$") & t.rlike(r"^\d{2}:\d{2}:\d{2}$")
     return F.when(ok, iso.try_cast("timestamp_ntz"))
+
+
+def month_key(date: Column | str) -> Column:
+    """``YYYY-MM`` text of a date, computed from its year and month numbers (zone-free)."""
+    d = _col(date)
+    return F.format_string("%04d-%02d", F.year(d), F.month(d))

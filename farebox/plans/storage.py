@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.functions import month_key
 from farebox.operators import analytics, cleaning
 from farebox.plans.hourly import clean_unique, raw_hourly
 from farebox.schemas import CLEAN_COLUMNS, YEARS
@@ -113,7 +114,7 @@ def write_daily_station_totals(rides: DataFrame, path: str) -> None:
     first, so each month is written as one file.
     """
     daily = analytics.daily_station_totals(rides).withColumn(
-        "month", F.date_format(F.trunc("date", "month"), "yyyy-MM"))
+        "month", month_key("date"))
     (daily.repartition("month").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 

@@ -47,8 +47,10 @@ def write_raw_pages(pages: DataFrame, path: str, mode: str = "replace") -> None:
 
     ``mode="replace"`` overwrites only the pages present in ``pages`` (dynamic partition
     overwrite), so a rerun replaces pages rather than doubling them; ``"append"`` adds.
+    Rows are hashed by page first, so each page is one file; a page is bounded by the
+    endpoint's page size.
     """
-    writer = pages.write.options(**CSV_WRITE_OPTIONS).partitionBy("page")
+    writer = pages.repartition("page").write.options(**CSV_WRITE_OPTIONS).partitionBy("page")
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -100,5 +102,5 @@ def scan_raw_pages(spark: SparkSession, path: str,
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return (out.where(F.col("page") != "")
-               .withColumn("page", F.col("page").cast("long")))
+    return (out.withColumn("page", F.col("page").try_cast("long"))
+               .where(F.col("page").isNotNull()))
