@@ -16,14 +16,17 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+def available(sql_dir: Path | str = SQL_DIR) -> list[str]:
+    """Names of the jobs that have reference SQL in ``sql_dir``."""
+    return sorted(p.stem for p in Path(sql_dir).glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The complete reference SQL of job ``name``, building blocks included."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def reference_sql(name: str, sql_dir: Path | str = SQL_DIR) -> str:
+    """The complete reference SQL of job ``name``, building blocks included.
+
+    Building blocks always come from this package's ``sql/blocks``.
+    """
+    text = (Path(sql_dir) / f"{name}.sql").read_text()
     first = text.splitlines()[0] if text else ""
     blocks: list[str] = []
     if first.startswith("-- blocks:"):

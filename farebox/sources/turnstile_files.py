@@ -2,9 +2,10 @@
 DATE, TIME, DESC, ENTRIES, EXITS.
 
 Files are read with an explicit schema under clean column names, counters as 64-bit
-integers, text untouched. The header line is skipped rather than matched, so surrounding
-spaces in it do not matter. Each row carries the name of its weekly file: the last path
-element, or the value of a ``source_file=<name>`` folder.
+integers, text untouched (surrounding spaces and empty text kept). The header line is
+skipped rather than matched, so surrounding spaces in it do not matter. Each row carries
+the name of its weekly file: the last path element, or the value of a
+``source_file=<name>`` folder.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from farebox.schemas import TURNSTILE_DATA_COLUMNS, TURNSTILE_FILE_SCHEMA
 
+# Only an unquoted empty field is missing; a quoted empty field ("") stays empty text.
+# The reader reports unquoted empty fields as ``nullValue``, so a character that never
+# occurs in the files keeps the two apart.
 READ_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true",
-                "mode": "PERMISSIVE"}
+                "mode": "PERMISSIVE", "nullValue": "\u0001"}
 
 
 def source_file_of(path: F.Column) -> F.Column:
