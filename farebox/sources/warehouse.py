@@ -184,6 +184,7 @@ def load_ridership_rows(rows: DataFrame, path: str, mode: str = "append",
     _writer(out.sortWithinPartitions("year", "date", "station_complex_id", "hour"),
             mode).parquet(path)
     if name:
+        spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
     per_year = [(r["year"], r["rows"]) for r in report]
     return spark.createDataFrame(per_year, "year int, row_count bigint")
