@@ -5,8 +5,9 @@ counters; net counts come from the difference to the device's previous reading.
 
 Scale notes:
 
-- Readings are deduplicated with a grouped minimum per device and time, which
-  pre-aggregates before the shuffle.
+- Exact copies are removed by a hash aggregate that combines them before the shuffle;
+  the preferred reading per device and time is then picked in the same device-day
+  window order that the deltas use.
 - Deltas are computed in per-device *day slices*: the window is partitioned by device
   and calendar day, so no single task ever holds a device's whole history, and the first
   reading of each slice takes its predecessor from a small table holding the last reading
@@ -58,62 +59,89 @@ def station_name_map(raw: DataFrame, aliases: DataFrame | None = None) -> DataFr
                 .select("station", F.coalesce("_alias", "_norm").alias("station_name")))
 
 
-def dedup_audit_rows(with_ts: DataFrame) -> DataFrame:
+def _audit_priority() -> F.Column:
+    known = F.array(*[F.lit(t) for t in READING_TYPE_PRIORITY])
+    pos = F.coalesce(F.array_position(known, F.col("reading_type")), F.lit(0))
+    return F.when(pos == 0, F.lit(len(READING_TYPE_PRIORITY) + 1)).otherwise(pos)
+
+
+def preferred_readings(readings: DataFrame) -> DataFrame:
+    """One reading per device and time, with the day slice ``_day`` kept for the deltas.
+
+    Exact copies are removed first by a hash aggregate, which combines them before the
+    shuffle, so even a huge group of copies costs one row per task. The timestamp is
+    parsed after that, on the distinct texts (the accepted formats map text to time one
+    to one). The remaining rows are ordered within each device and day by time and
+    preference, and the first row of every time wins; this partitioning and order are
+    exactly what the delta window needs next, so no second shuffle or sort follows.
+    """
+    text_cols = [*DEVICE, "reading_date", "reading_time", "reading_type", "entries", "exits"]
+    distinct = readings.select(*text_cols).distinct()
+    parsed = (distinct.withColumn("reading_ts", reading_ts_expr("reading_date", "reading_time"))
+                      .where(F.col("reading_ts").isNotNull())
+                      .withColumn("_day", F.col("reading_ts").cast("date")))
+    order = Window.partitionBy(*DEVICE, "_day").orderBy(
+        "reading_ts", _audit_priority(), F.asc_nulls_last("entries"), F.asc_nulls_last("exits"),
+        F.asc_nulls_first("reading_type"))
+    first_of_time = F.lag("reading_ts").over(order)
+    return (parsed.withColumn("_prev_time", first_of_time)
+                  .where(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col("reading_ts")))
+                  .select(*DEVICE, "reading_ts", "reading_type", "entries", "exits", "_day"))
+
+
+def dedup_audit_rows(readings: DataFrame) -> DataFrame:
     """One reading per device and time.
 
-    REGULAR beats RECOVR AUD, which beats any other type; then the lower entries, then
-    the lower exits, nulls last. An audit row with a regular twin goes; a lone audit row
-    stays; exact copies count once.
+    REGULAR beats RECOVR AUD, which beats any other type; then the lower entries wins,
+    then the lower exits, nulls last. An audit row with a regular twin goes; a lone audit
+    row stays; exact copies count once. Rows whose time does not parse are left out.
     """
-    priority = F.coalesce(
-        F.array_position(F.array(*[F.lit(t) for t in READING_TYPE_PRIORITY]), F.col("reading_type")),
-        F.lit(0))
-    rank_key = F.when(priority == 0, F.lit(len(READING_TYPE_PRIORITY) + 1)).otherwise(priority)
-    best = F.min(F.struct(
-        rank_key.alias("p"), F.col("entries").isNull().alias("en"), F.col("entries").alias("e"),
-        F.col("exits").isNull().alias("xn"), F.col("exits").alias("x"),
-        F.col("reading_type").alias("t")))
-    return (with_ts.where(F.col("reading_ts").isNotNull())
-                   .groupBy(*DEVICE, "reading_ts").agg(best.alias("_b"))
-                   .select(*DEVICE, "reading_ts", F.col("_b.t").alias("reading_type"),
-                           F.col("_b.e").alias("entries"), F.col("_b.x").alias("exits")))
-
-
-def with_previous_reading(readings: DataFrame) -> DataFrame:
+    return preferred_readings(readings).drop("_day")
+
+
+def with_previous_reading(readings: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Add ``previous_ts``, ``previous_entries`` and ``previous_exits`` of each device.
 
-    The window runs per device and day; the first reading of a day takes the last reading
-    of the device's previous day with data from a carry table of one row per device-day.
+    ``key`` names the device columns (default ``control_area, unit, scp``; the readings
+    table uses ``turnstile_id``). The window runs per device and day; the first reading of
+    a day takes the last reading of the device's previous day with data from a carry table
+    of one row per device-day. Given the output of ``preferred_readings``, the window
+    reuses its partitioning and order.
     """
-    slice_key = [*DEVICE, "_day"]
+    key = list(key or DEVICE)
+    slice_key = [*key, "_day"]
+    if "_day" not in readings.columns:
+        readings = readings.withColumn("_day", F.col("reading_ts").cast("date"))
     w = Window.partitionBy(*slice_key).orderBy("reading_ts")
     point = F.struct(F.col("reading_ts").alias("ts"), F.col("entries").alias("e"),
                      F.col("exits").alias("x"))
-    r = (readings.withColumn("_day", F.col("reading_ts").cast("date"))
-                 .withColumn("_prev", F.lag(point).over(w))
+    r = (readings.withColumn("_prev", F.lag(point).over(w))
                  .withColumn("_is_last", F.lead("reading_ts").over(w).isNull()))
     lasts = r.where("_is_last").select(*slice_key, point.alias("_last"))
     carry = lasts.select(
         *slice_key,
-        F.lag("_last").over(Window.partitionBy(*DEVICE).orderBy("_day")).alias("_carry"))
+        F.lag("_last").over(Window.partitionBy(*key).orderBy("_day")).alias("_carry"))
     joined = r.join(carry, slice_key, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    keep = [c for c in readings.columns if c != "_day"]
     return (joined.withColumn("_p", prev)
-                  .select(*[c for c in readings.columns],
+                  .select(*keep,
                           F.col("_p.ts").alias("previous_ts"),
                           F.col("_p.e").alias("previous_entries"),
                           F.col("_p.x").alias("previous_exits")))
 
 
-def counter_deltas(readings: DataFrame, keep_previous: bool = False) -> DataFrame:
+def counter_deltas(readings: DataFrame, keep_previous: bool = False,
+                   key: list[str] | None = None) -> DataFrame:
     """Net entries and exits since each device's previous reading.
 
     A first reading, or a null counter on either side, gives null. Nothing is filtered.
     """
-    p = with_previous_reading(readings)
+    key = list(key or DEVICE)
+    p = with_previous_reading(readings, key)
     out = (p.withColumn("net_entries", F.col("entries") - F.col("previous_entries"))
             .withColumn("net_exits", F.col("exits") - F.col("previous_exits")))
-    cols = [*DEVICE, "reading_ts", "entries", "exits", "net_entries", "net_exits"]
+    cols = [*key, "reading_ts", "entries", "exits", "net_entries", "net_exits"]
     return out.select(*cols, "previous_ts") if keep_previous else out.select(*cols)
 
 
@@ -138,9 +166,11 @@ def counter_spikes(resets: DataFrame, max_delta: int = MAX_DELTA) -> DataFrame:
     return out
 
 
-def valid_deltas(readings: DataFrame, max_delta: int = MAX_DELTA) -> DataFrame:
+def valid_deltas(readings: DataFrame, max_delta: int = MAX_DELTA,
+                 key: list[str] | None = None) -> DataFrame:
     """Deltas with resets and spikes removed, keeping ``previous_ts`` and all flags."""
-    return counter_spikes(counter_resets(counter_deltas(readings, keep_previous=True)), max_delta)
+    deltas = counter_deltas(readings, keep_previous=True, key=key)
+    return counter_spikes(counter_resets(deltas), max_delta)
 
 
 def stations_dim(name_map: DataFrame) -> DataFrame:
@@ -192,16 +222,22 @@ def readings_fact(dedup: DataFrame, turnstiles: DataFrame) -> DataFrame:
                                            "entries", "exits")
 
 
-def daily_ridership(deltas: DataFrame, turnstiles: DataFrame) -> DataFrame:
+def daily_ridership(deltas: DataFrame, turnstiles: DataFrame,
+                    key: list[str] | None = None) -> DataFrame:
     """Net entries and exits per station and calendar day of the closing reading.
 
     A station-day is present when one of its devices has a reading that is not the
     device's first; its sums cover the valid deltas and are null when none is valid.
-    Devices absent from ``turnstiles`` are left out.
+    Devices absent from ``turnstiles`` are left out. With ``key=["turnstile_id"]`` the
+    deltas come from the readings table and join the turnstiles by id.
     """
-    keys = turnstiles.select(*DEVICE, "station_id")
+    key = list(key or DEVICE)
+    if key == ["turnstile_id"]:
+        keys = turnstiles.select(F.col("id").alias("turnstile_id"), "station_id")
+    else:
+        keys = turnstiles.select(*key, "station_id")
     return (deltas.where(F.col("previous_ts").isNotNull())
-                  .join(keys, DEVICE)
+                  .join(keys, key)
                   .groupBy("station_id", F.col("reading_ts").cast("date").alias("date"))
                   .agg(F.sum("net_entries").alias("net_entries"),
                        F.sum("net_exits").alias("net_exits")))

@@ -31,8 +31,9 @@ class TurnstileChain:
         self.name_map = ts.station_name_map(self.raw, self.aliases)
         self.stations = ts.stations_dim(self.name_map)
         self.turnstiles = ts.turnstiles_dim(self.with_ts, self.name_map, self.stations)
-        self.dedup = ts.dedup_audit_rows(self.with_ts)
-        self.deltas = ts.valid_deltas(self.dedup, self.max_delta)
+        self.preferred = ts.preferred_readings(self.raw)
+        self.dedup = self.preferred.drop("_day")
+        self.deltas = ts.valid_deltas(self.preferred, self.max_delta)
         self.readings = ts.readings_fact(self.dedup, self.turnstiles)
         self.daily = ts.daily_ridership(self.deltas, self.turnstiles)
 
@@ -47,7 +48,9 @@ def write_model(model: TurnstileChain, out: str) -> dict[str, str]:
 
     The dimensions are written first and read back, so the fact and daily tables join
     against stored ids rather than recomputing them; every turnstile's station is
-    checked before anything else is written.
+    checked before anything else is written. Daily ridership is then rebuilt from the
+    stored readings table, as the model intends, so raw files are parsed only for the
+    dimensions and the readings.
     """
     spark = model.raw.sparkSession
     paths = {name: f"{out.rstrip('/')}/{name}" for name in MODEL_TABLES}
@@ -58,7 +61,9 @@ def write_model(model: TurnstileChain, out: str) -> dict[str, str]:
     turnstiles.write.mode("overwrite").parquet(paths["turnstiles"])
     turnstiles = spark.read.parquet(paths["turnstiles"])
     ts.readings_fact(model.dedup, turnstiles).write.mode("overwrite").parquet(paths["readings"])
-    daily = ts.daily_ridership(model.deltas, turnstiles)
+    readings = spark.read.parquet(paths["readings"])
+    deltas = ts.valid_deltas(readings, model.max_delta, key=["turnstile_id"])
+    daily = ts.daily_ridership(deltas, turnstiles, key=["turnstile_id"])
     daily.write.mode("overwrite").parquet(paths["daily_ridership"])
     return paths
 
@@ -86,12 +91,12 @@ def normalize_station_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per device and time."""
-    return ts.dedup_audit_rows(ts.reading_timestamp(turnstile_raw(spark, folder)))
+    return ts.dedup_audit_rows(turnstile_raw(spark, folder))
 
 
 def counter_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Net counts since each device's previous reading."""
-    return ts.counter_deltas(dedup_audit_rows(spark, folder))
+    return ts.counter_deltas(ts.preferred_readings(turnstile_raw(spark, folder)))
 
 
 def counter_resets(spark: SparkSession, folder: str) -> DataFrame:
