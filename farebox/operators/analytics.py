@@ -53,6 +53,17 @@ def top_stations(rides: DataFrame, k: int = 10) -> DataFrame:
                         "station_complex_id", "station_complex", "avg_daily_ridership")
 
 
+def station_hour_profile(rides: DataFrame) -> DataFrame:
+    """Per station and hour of day: total ridership, dates with rows at that hour, and the
+    average over those dates (an absent date is not a zero)."""
+    per_day = (rides.groupBy("station_complex_id", "hour", "date")
+                    .agg(F.sum("ridership").alias("riders")))
+    return (per_day.groupBy("station_complex_id", "hour")
+                   .agg(F.sum("riders").alias("total_ridership"),
+                        F.count(F.lit(1)).alias("n_days"))
+                   .withColumn("avg_ridership", F.col("total_ridership") / F.col("n_days")))
+
+
 def rank_hours(per_hour: DataFrame, total: str) -> DataFrame:
     """Add ``rank`` (1 = largest total; ties share a rank and the next one skips)."""
     order = Window.orderBy(F.desc(total))

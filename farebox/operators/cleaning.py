@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions import (
     MISSING_TOKENS, day_name, null_if_missing, parse_timestamp_lenient, to_double)
 from farebox.schemas import (
-    CLEAN_COLUMNS, CRITICAL_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS, TYPED_COLUMNS, YEARS)
+    CLEAN_COLUMNS, CRITICAL_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS, YEARS)
 
 # Bounds of a plausible hourly count at one station, payment method and fare class.
 MIN_RIDERSHIP = 0
@@ -116,7 +116,7 @@ def clean_unique_rows(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame
 
 
 __all__ = [
-    "MAX_RIDERSHIP", "MIN_RIDERSHIP", "RANGE_END", "RANGE_START", "TYPED_COLUMNS",
+    "MAX_RIDERSHIP", "MIN_RIDERSHIP", "RANGE_END", "RANGE_START",
     "clean_page", "clean_rows", "clean_unique_rows", "conform_types", "dedup_global",
     "dedup_within_page", "derive_time_parts", "drop_null_critical", "ridership_range_filter",
     "time_range_filter", "year_filter",

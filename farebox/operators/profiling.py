@@ -16,9 +16,6 @@ from farebox.functions import INTEGER_PATTERN, NUMBER_PATTERN, null_if_missing,
 from farebox.operators import cleaning
 from farebox.schemas import RAW_TEXT_COLUMNS, REQUIRED_COLUMNS, YEARS
 
-STAT_FIELDS = ["count", "mean", "stddev", "min", "q1", "median", "q3", "max"]
-
-
 def _stat_exprs(c, exact: bool, accuracy: int) -> list:
     x = F.col(c).cast("double") if isinstance(c, str) else c.cast("double")
     if exact:

@@ -126,3 +126,8 @@ def station_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def station_distribution_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Station totals, shares and sketch-based quartiles of daily totals."""
     return analytics.station_distribution(clean_unique(spark, folder), exact=False)
+
+
+def station_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average ridership of every station at every hour of day, for station dashboards."""
+    return analytics.station_hour_profile(clean_unique(spark, folder))

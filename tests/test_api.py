@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from farebox.sources import api, raw_pages
 
 SCHEMA = ("request_id long, page long, slice_start timestamp_ntz, slice_end timestamp_ntz, "
@@ -81,4 +79,3 @@ def test_resume_plan(spark):
     assert got == [(9, True, 2), (10, False, None), (11, False, None)]
     todo = api.pages_to_fetch(wanted, saved.distinct())
     assert sorted(r[0] for r in todo.collect()) == [10, 11]
-    assert F is not None
