@@ -23,10 +23,12 @@ READ_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true",
 
 
 def source_file_of(path: F.Column) -> F.Column:
-    """The weekly file name of a data file path."""
+    """The weekly file name of a data file path (a URI, so %-escapes are decoded; a plus
+    sign is kept as written)."""
     folder = F.regexp_extract(path, r"source_file=([^/]+)", 1)
     name = F.regexp_extract(path, r"([^/]+)$", 1)
-    return F.url_decode(F.when(folder != "", folder).otherwise(name))
+    chosen = F.when(folder != "", folder).otherwise(name)
+    return F.url_decode(F.regexp_replace(chosen, r"\+", "%2B"))
 
 
 def with_source_file(df: DataFrame) -> DataFrame:
