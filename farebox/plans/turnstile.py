@@ -68,6 +68,25 @@ def write_model(model: TurnstileChain, out: str) -> dict[str, str]:
     return paths
 
 
+# The report's query over the normalized tables: the ten stations with the highest
+# average daily net entries.
+REPORT_TOP_STATIONS_SQL = """
+SELECT s.station_name, AVG(d.net_entries) AS avg_daily_entries
+FROM daily_ridership d
+JOIN stations s ON d.station_id = s.id
+GROUP BY s.station_name
+ORDER BY avg_daily_entries DESC NULLS LAST, s.station_name ASC
+LIMIT 10
+"""
+
+
+def report_top_stations(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Run the report's SQL on the stored model tables, registered as temporary views."""
+    for name in ("stations", "turnstiles", "readings", "daily_ridership"):
+        spark.read.parquet(paths[name]).createOrReplaceTempView(name)
+    return spark.sql(REPORT_TOP_STATIONS_SQL)
+
+
 def build_turnstile_model(spark: SparkSession, folder: str) -> DataFrame:
     """The turnstile job: write the four model tables and return the stored daily table."""
     out = work_area(spark, "turnstile-model")

@@ -104,3 +104,13 @@ def scan_raw_pages(spark: SparkSession, path: str,
         out = out.unionByName(f)
     return (out.withColumn("page", F.col("page").try_cast("long"))
                .where(F.col("page").isNotNull()))
+
+
+def read_page_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw page files with names from the header and types inferred from the text.
+
+    For profiling only: inference scans the data an extra time and may type a column
+    differently from one page to the next. Jobs read pages as text (``scan_raw_pages``).
+    """
+    return (spark.read.option("header", "true").option("inferSchema", "true")
+                 .option("escape", '"').option("multiLine", "true").csv(path))

@@ -79,3 +79,39 @@ def test_resume_plan(spark):
     assert got == [(9, True, 2), (10, False, None), (11, False, None)]
     todo = api.pages_to_fetch(wanted, saved.distinct())
     assert sorted(r[0] for r in todo.collect()) == [10, 11]
+
+
+def _recorded(spark, rows, scratch):
+    path = os.path.join(scratch, "recorded.parquet")
+    responses(spark, rows).write.mode("overwrite").parquet(path)
+    return path
+
+
+def _fetch(spark, path, pages):
+    import json
+
+    from farebox.sources.api_source import HourlyEndpointSource
+    spark.dataSource.register(HourlyEndpointSource)
+    spec = [[p, "2023-01-01T00:00:00", "2023-02-01T00:00:00"] for p in pages]
+    return (spark.read.format(HourlyEndpointSource.name()).option("slices", json.dumps(spec))
+                 .option("transport", f"recorded:{path}").option("page_limit", "2")
+                 .option("pause_seconds", "0").option("backoff_seconds", "0").load())
+
+
+def test_endpoint_source_retries_and_pages(spark, scratch):
+    path = _recorded(spark, [(1, 9, 0, 503, "<html/>"), (2, 9, 0, 200, f"[{REC},{REC}]"),
+                             (3, 9, 2, 200, f"[{REC}"), (4, 9, 2, 200, f"[{REC}]"),
+                             (5, 9, 3, 200, "[]"), (6, 10, 0, 200, "[]")], scratch)
+    rows = _fetch(spark, path, [9, 10]).collect()
+    assert len(rows) == 3 and {r["page"] for r in rows} == {9}
+    assert rows[0]["georeference"] == '{"type":"Point","coordinates":[-73.9,40.7]}'
+
+
+def test_endpoint_source_fails_when_every_attempt_fails(spark, scratch):
+    path = _recorded(spark, [(1, 9, 0, 500, "{}"), (2, 9, 0, 429, "{}")], scratch)
+    try:
+        _fetch(spark, path, [9]).collect()
+    except Exception as e:
+        assert "every attempt failed" in str(e)
+    else:
+        raise AssertionError("a slice whose requests all fail must fail the job")

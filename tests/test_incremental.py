@@ -69,3 +69,31 @@ def test_hourly_stream_resumes_from_checkpoint(spark, small, scratch):
     assert _same(stored, cleaning.clean_unique_rows(raw).select(*CLEAN_COLUMNS, "year"))
     ingest.start_hourly_ingest(spark, source, table, chk).awaitTermination()
     assert spark.read.parquet(table).count() == stored.count()
+
+
+def _weekly_files(spark, raw, target):
+    """Write each weekly file in name order, so files arrive in that order."""
+    from farebox.schemas import TURNSTILE_FILE_HEADERS
+    renamed = raw.select(*[F.col(c).alias(h) for c, h in
+                           zip(TURNSTILE_DATA_COLUMNS, TURNSTILE_FILE_HEADERS)], "source_file")
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    for name in names:
+        (renamed.where(F.col("source_file") == name).coalesce(1).write.mode("append")
+                .option("header", "true").option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", "false")
+                .option("ignoreTrailingWhiteSpace", "false").partitionBy("source_file").csv(target))
+
+
+def test_turnstile_stream_restart_equals_one_run(spark, small, scratch):
+    raw = spark.read.parquet(f"{small}/turnstile_raw.parquet")
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    half = files[: len(files) // 2]
+    source, readings, chk = (os.path.join(scratch, n) for n in ("src", "readings", "chk"))
+    _weekly_files(spark, raw.where(F.col("source_file").isin(half)), source)
+    ingest.start_turnstile_ingest(spark, source, readings, chk, 2).awaitTermination()
+    first = spark.read.parquet(readings).count()
+    _weekly_files(spark, raw.where(~F.col("source_file").isin(half)), source)
+    ingest.start_turnstile_ingest(spark, source, readings, chk, 3).awaitTermination()
+    stored = spark.read.parquet(readings).select(*TURNSTILE_DATA_COLUMNS, "source_file")
+    assert 0 < first < stored.count()
+    assert _same(stored, incremental.distinct_readings(raw))

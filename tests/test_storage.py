@@ -153,3 +153,13 @@ def test_keyed_lookup_prunes_to_one_year(spark, small, scratch):
     assert "PartitionFilters" in _plan(hit)
     everything = warehouse.keyed_lookup(t, date=None, hour=None)
     assert everything.count() == t.count()
+
+
+def test_inferred_page_read(spark, small, scratch):
+    raw = spark.read.parquet(f"{small}/hourly_raw.parquet").where("page = 1")
+    out = os.path.join(scratch, "pages")
+    raw_pages.write_raw_pages(raw, out)
+    inferred = raw_pages.read_page_inferred(spark, out)
+    types = dict(inferred.dtypes)
+    assert types["page"] == "int" and types["georeference"] == "string"
+    assert inferred.count() == raw.count()

@@ -131,3 +131,23 @@ def test_top_stations_tie_goes_to_lower_name(spark):
     top = ts.top_stations_by_entries(daily, stations).collect()
     assert [r["station_name"] for r in top][-1] == "S10"
     assert len(top) == 10
+
+
+def test_report_sql_on_stored_model_equals_operator(spark, small, scratch):
+    from farebox.plans import turnstile as plans
+    model = plans.chain(spark, small)
+    paths = plans.write_model(model, scratch)
+    via_sql = [tuple(r) for r in plans.report_top_stations(spark, paths).collect()]
+    via_ops = [tuple(r) for r in ts.top_stations_by_entries(model.daily, model.stations).collect()]
+    assert via_sql == via_ops
+
+
+def test_stored_daily_equals_lazy_daily(spark, small, scratch):
+    from farebox.plans import turnstile as plans
+    model = plans.chain(spark, small)
+    paths = plans.write_model(model, scratch)
+    stored = spark.read.parquet(paths["daily_ridership"])
+    assert stored.exceptAll(model.daily).count() == 0
+    assert model.daily.exceptAll(stored).count() == 0
+    readings = spark.read.parquet(paths["readings"])
+    assert readings.count() == model.dedup.count()
