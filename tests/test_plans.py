@@ -60,3 +60,18 @@ def test_approximate_describe(spark, data_root):
         values = sorted(r[0] for r in rides.where(F.col(c).isNotNull()).select(F.col(c).cast("double")).collect())
         for p, col in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
             assert _within_rank(values, row[col], p), (c, col)
+
+
+def test_apportioned_lines_preserve_the_system_total(spark, small):
+    lines = hourly.line_ridership(spark, small).agg(F.sum("apportioned")).first()[0]
+    total = hourly.clean_unique(spark, small).agg(F.sum("ridership")).first()[0]
+    assert math.isclose(lines, total, rel_tol=1e-9)
+
+
+def test_global_dedup_ignores_page_assignment(spark, small):
+    from farebox.operators import cleaning
+    raw = spark.read.parquet(f"{small}/hourly_raw.parquet")
+    moved = raw.withColumn("page", (F.col("page") * 7 + F.length("transit_timestamp")) % 3)
+    a = cleaning.clean_unique_rows(raw)
+    b = cleaning.clean_unique_rows(moved)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
