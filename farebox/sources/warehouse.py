@@ -137,8 +137,11 @@ def with_surrogate_ids(rows: DataFrame, start: int | F.Column) -> DataFrame:
     Rows of each date are spread over hash buckets of their scan position; a small table
     of counts per (date, bucket) gives each bucket its offset through a running sum, and
     rows are numbered within their bucket. No step gathers all rows, or all rows of one
-    date, into one task. The scan position is stable for a re-run task, so ids are too;
-    ``rows`` should therefore come straight from a scan, not from a shuffle.
+    date, into one task. Rows are range-partitioned by (date, bucket) for the numbering,
+    so each task, and so each written file, holds a contiguous run of dates, which keeps
+    the row-group statistics of the stored table selective for date lookups. The scan
+    position is stable for a re-run task, so ids are too; ``rows`` should therefore come
+    straight from a scan, not from a shuffle.
     """
     keyed = (rows.withColumn("_pos", F.monotonically_increasing_id())
                  .withColumn("_b", F.pmod(F.xxhash64("_pos"), F.lit(ID_BUCKETS_PER_DATE))))
@@ -148,10 +151,11 @@ def with_surrogate_ids(rows: DataFrame, start: int | F.Column) -> DataFrame:
                             .alias("_off"))
     within = Window.partitionBy("date", "_b").orderBy("_pos")
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    return (keyed.join(offsets, ["date", "_b"])
-                 .withColumn("id", (start_col + F.col("_off") + F.row_number().over(within))
-                             .cast("long"))
-                 .drop("_pos", "_b", "_off"))
+    ranged = keyed.repartitionByRange("date", "_b")
+    return (ranged.join(offsets, ["date", "_b"])
+                  .withColumn("id", (start_col + F.col("_off") + F.row_number().over(within))
+                              .cast("long"))
+                  .drop("_pos", "_b", "_off"))
 
 
 def stored_max_id(spark: SparkSession, path: str) -> int:
