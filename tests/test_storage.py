@@ -163,3 +163,32 @@ def test_inferred_page_read(spark, small, scratch):
     types = dict(inferred.dtypes)
     assert types["page"] == "int" and types["georeference"] == "string"
     assert inferred.count() == raw.count()
+
+
+def test_cleaning_job_reports_from_the_same_run(spark, small, scratch):
+    from farebox.operators import profiling
+    from farebox.plans import storage
+    raw = spark.read.parquet(f"{small}/hourly_raw.parquet")
+    store = os.path.join(scratch, "years")
+    report = storage.run_cleaning(raw, store)
+    stored = warehouse.read_years(spark, store)
+    per_year = {r["year"]: r["count"] for r in stored.groupBy("year").count().collect()}
+    assert report.rows_per_year == per_year
+    t = report.totals
+    summary = profiling.cleaning_summary(raw).collect()
+    assert t["rows_before"] == t["rows_removed"] + t["rows_after"]
+    assert t["rows_before"] == sum(r["rows_before"] for r in summary)
+    assert t["raw_rows"] == raw.count()
+
+
+def test_cleaning_job_stops_without_pages(spark, scratch):
+    from farebox.plans import storage
+    from farebox.schemas import RAW_HOURLY_SCHEMA
+    empty = spark.createDataFrame([], RAW_HOURLY_SCHEMA)
+    store = os.path.join(scratch, "years")
+    try:
+        storage.run_cleaning(empty, store)
+    except storage.NoRawInput:
+        assert not os.path.exists(store)
+    else:
+        raise AssertionError("no raw page must stop the cleaning job")

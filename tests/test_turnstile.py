@@ -151,3 +151,15 @@ def test_stored_daily_equals_lazy_daily(spark, small, scratch):
     assert model.daily.exceptAll(stored).count() == 0
     readings = spark.read.parquet(paths["readings"])
     assert readings.count() == model.dedup.count()
+
+
+def test_stations_extend_without_renumbering(spark):
+    early = readings(spark, [("01-00-00", "01/02/2023", "04:00:00", "REGULAR", 1, 1, "B ST"),
+                             ("01-00-00", "01/02/2023", "08:00:00", "REGULAR", 2, 2, "D ST")])
+    late = readings(spark, [("01-00-00", "01/09/2023", "04:00:00", "REGULAR", 3, 3, "A ST"),
+                            ("01-00-00", "01/09/2023", "08:00:00", "REGULAR", 4, 4, "d street"),
+                            ("01-00-00", "01/09/2023", "09:00:00", "REGULAR", 5, 5, "C ST")])
+    first = ts.stations_dim(ts.station_name_map(early))
+    added = ts.extend_stations_dim(first, ts.station_name_map(late))
+    got = sorted(tuple(r) for r in first.union(added).collect())
+    assert got == [(1, "B ST"), (2, "D ST"), (3, "A ST"), (4, "C ST")]
