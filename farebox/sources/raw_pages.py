@@ -75,15 +75,26 @@ def page_headers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_raw_pages(spark: SparkSession, path: str,
-                   columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+                   columns: list[str] = RAW_TEXT_COLUMNS,
+                   align_headers: bool = True) -> DataFrame:
     """Read all raw page files under ``path`` aligned by header name, plus ``page``.
 
     Files are grouped by their header line; each group is read with a schema of its own
     header names, and the groups are united by name. Files whose location names no page
     are skipped. Raises ``NoRawPages`` when there is no page file at all.
+
+    Finding the headers reads the first split of every file once more. When every file is
+    known to carry the standard header (pages written by ``write_raw_pages``), pass
+    ``align_headers=False`` to read them in one pass by position.
     """
     if not fs.has_data_files(spark, path):
         raise NoRawPages(f"no raw page files under {path}")
+    if not align_headers:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+        page = F.regexp_extract(F.col("_metadata.file_path"), PAGE_IN_PATH, 1)
+        return (df.select(*columns, page.try_cast("long").alias("page"))
+                  .where(F.col("page").isNotNull()))
     groups = (page_headers(spark, path).groupBy("header")
               .agg(F.collect_list("file_path").alias("files")).collect())
     frames = []

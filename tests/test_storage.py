@@ -27,6 +27,8 @@ def test_raw_page_roundtrip_keeps_values(spark, small, scratch):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     raw_pages.write_raw_pages(raw, out)
     assert raw_pages.scan_raw_pages(spark, out).count() == raw.count()
+    one_pass = raw_pages.scan_raw_pages(spark, out, align_headers=False)
+    assert one_pass.exceptAll(expected).count() == 0 and expected.exceptAll(one_pass).count() == 0
 
 
 def test_raw_pages_align_by_header_name(spark, scratch):
