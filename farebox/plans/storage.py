@@ -119,6 +119,25 @@ def write_daily_station_totals(rides: DataFrame, path: str) -> None:
           .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
+def refresh_daily_station_totals(spark: SparkSession, clean_path: str, daily_path: str,
+                                 changed: DataFrame | None = None) -> list[str]:
+    """Rebuild the stored daily station totals for the months that ``changed`` touches.
+
+    ``clean_path`` holds the deduplicated clean rows partitioned by year (as kept by
+    ``plans.incremental.append_hourly_rows``); ``changed`` holds the rows just added
+    (default: everything stored). The touched months are read back whole, with the year
+    partitions pruned, and written over their month partitions. Returns those months.
+    """
+    stored = spark.read.parquet(clean_path)
+    source = stored if changed is None else changed
+    months = [r["m"] for r in source.select(month_key("date").alias("m")).distinct().collect()]
+    if months:
+        years = sorted({int(m[:4]) for m in months})
+        rows = stored.where(F.col("year").isin(years) & month_key("date").isin(months))
+        write_daily_station_totals(rows, daily_path)
+    return sorted(months)
+
+
 def daily_station_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the daily station totals, returning the stored table."""
     out = work_area(spark, "daily-station-totals")

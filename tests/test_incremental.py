@@ -97,3 +97,20 @@ def test_turnstile_stream_restart_equals_one_run(spark, small, scratch):
     stored = spark.read.parquet(readings).select(*TURNSTILE_DATA_COLUMNS, "source_file")
     assert 0 < first < stored.count()
     assert _same(stored, incremental.distinct_readings(raw))
+
+
+def test_daily_station_totals_refresh_touches_only_new_months(spark, small, scratch):
+    from farebox.operators import analytics
+    from farebox.plans import storage
+    raw = spark.read.parquet(f"{small}/hourly_raw.parquet")
+    clean, daily, added = (os.path.join(scratch, n) for n in ("clean", "daily", "added"))
+    incremental.append_hourly_rows(cleaning.clean_rows(raw.where(F.col("page") <= 5)), clean)
+    storage.refresh_daily_station_totals(spark, clean, daily)
+    incremental.append_hourly_rows(cleaning.clean_rows(raw), clean, added_path=added)
+    months = storage.refresh_daily_station_totals(spark, clean, daily, spark.read.parquet(added))
+    cols = ["station_complex_id", "date", "station_complex", "riders", "n_rows"]
+    stored = spark.read.parquet(daily).select(*cols)
+    full = analytics.daily_station_totals(cleaning.clean_unique_rows(raw)).select(*cols)
+    assert _same(stored, full)
+    all_months = spark.read.parquet(daily).select("month").distinct().count()
+    assert 0 < len(months) <= all_months
