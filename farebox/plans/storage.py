@@ -6,6 +6,7 @@ from a data folder, so every write lands in the cluster's shared checkpoint fold
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -20,6 +21,9 @@ from farebox.session import work_area
 from farebox.sources import raw_pages, warehouse
 
 
+log = logging.getLogger(__name__)
+
+
 class NoRawInput(FileNotFoundError):
     """Raised when the cleaning job finds no raw page at all; nothing is written."""
 
@@ -63,6 +67,8 @@ def run_cleaning(raw: DataFrame, store: str, mode: str = "append",
               "rows_before": before, "rows_removed": before - after, "rows_after": after,
               "share_retained": (after / before) if before else None}
     per_year = {y: c.get(f"y{y}", 0) for y in years if c.get(f"y{y}", 0)}
+    log.info("cleaning: rows before %s, removed %s, after %s, share retained %s; per year %s",
+             before, before - after, after, totals["share_retained"], per_year)
     return CleaningReport(rows_per_year=per_year, totals=totals)
 
 

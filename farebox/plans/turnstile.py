@@ -132,24 +132,36 @@ def counter_spikes(spark: SparkSession, folder: str) -> DataFrame:
                     "exit_reset", "entry_spike", "exit_spike")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in a new work folder (overwriting) and read it back."""
+    spark = df.sparkSession
+    path = f"{work_area(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stations_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """The stations table."""
-    return chain(spark, folder).stations
+    """Build and write the stations table."""
+    return _stored(chain(spark, folder).stations, "stations")
 
 
 def turnstiles_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """The turnstiles table."""
-    return chain(spark, folder).turnstiles
+    """Build the turnstiles table, check every station id, and write it."""
+    c = chain(spark, folder)
+    stations = _stored(c.stations, "stations")
+    turnstiles = ts.turnstiles_dim(c.with_ts, c.name_map, stations)
+    ts.check_turnstile_stations(turnstiles, stations)
+    return _stored(turnstiles, "turnstiles")
 
 
 def readings_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings table."""
-    return chain(spark, folder).readings
+    """Build and write the readings table."""
+    return _stored(chain(spark, folder).readings, "readings")
 
 
 def daily_ridership(spark: SparkSession, folder: str) -> DataFrame:
-    """Net entries and exits per station and day."""
-    return chain(spark, folder).daily
+    """Rebuild net entries and exits per station and day and overwrite the stored table."""
+    return _stored(chain(spark, folder).daily, "daily_ridership")
 
 
 def top_stations_by_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ data source (``api_source``) records, and what the collection job turns into raw
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from farebox.schemas import RAW_TEXT_COLUMNS
 from farebox.sources import fs
 from farebox.sources.raw_pages import write_raw_pages
 
+log = logging.getLogger(__name__)
+
 RECORD_SCHEMA = T.ArrayType(T.StructType([T.StructField(c, T.StringType())
                                           for c in RAW_TEXT_COLUMNS]))
 
@@ -124,6 +128,7 @@ def collect_pages(responses: DataFrame, pages_path: str, manifest_path: str) ->
     counts = records.groupBy("page").agg(F.count(F.lit(1)).alias("n_rows"))
     pages_done = todo.select("page").distinct().join(counts, "page", "left").fillna(0, ["n_rows"])
     pages_done.write.mode("append").parquet(manifest_path)
+    log.info("collected pages into %s; manifest %s updated", pages_path, manifest_path)
     return records
 
 

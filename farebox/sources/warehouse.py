@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import logging
 import warnings
 from collections.abc import Sequence
 
@@ -19,6 +20,8 @@ from farebox.schemas import (
     CLEAN_COLUMNS, CLEAN_SCHEMA, REQUIRED_COLUMNS, RIDERSHIP_TABLE_SCHEMA, YEARS)
 from farebox.sources import fs
 
+log = logging.getLogger(__name__)
+
 # Buckets per date when numbering rows, so a date holding a large share of the rows is
 # numbered by many tasks rather than one.
 ID_BUCKETS_PER_DATE = 64
@@ -191,6 +194,7 @@ def load_ridership_rows(rows: DataFrame, path: str, mode: str = "append",
         spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
     per_year = [(r["year"], r["rows"]) for r in report]
+    log.info("loaded into %s: %s", path, dict(per_year))
     return spark.createDataFrame(per_year, "year int, row_count bigint")
 
 
