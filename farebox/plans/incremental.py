@@ -27,6 +27,36 @@ def null_safe_anti_join(new: DataFrame, stored: DataFrame, columns: list[str]) -
     return new.join(stored.select(*columns), cond, "left_anti")
 
 
+# Most distinct key values of a new batch that are turned into a pushed-down filter on the
+# stored table; beyond it the anti join reads the stored table whole.
+PRUNE_VALUES_LIMIT = 10_000
+
+
+def batch_values(new: DataFrame, column: str, limit: int = PRUNE_VALUES_LIMIT) -> list | None:
+    """The distinct values of ``column`` in a new batch, or None when there are more than
+    ``limit`` of them."""
+    values = [r[0] for r in new.select(column).distinct().limit(limit + 1).collect()]
+    return None if len(values) > limit else values
+
+
+def restrict_to_values(stored: DataFrame, column: str, values: list | None) -> DataFrame:
+    """Stored rows whose ``column`` is one of ``values`` (null included when listed).
+
+    A batch spans a few days, so its distinct values form a short list; as an ``IN``
+    filter it reaches the Parquet scan, where partition values and row-group statistics
+    skip everything else. It only narrows the candidates of a null-safe comparison on a
+    set of columns that includes ``column``, so the result is unchanged. ``None`` (too
+    many values) leaves the stored table as it is.
+    """
+    if values is None:
+        return stored
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(column).isNull()
+    return stored.where(cond)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` when nothing is stored."""
     if fs.has_data_files(spark, path):
@@ -46,9 +76,15 @@ def refresh_readers(spark: SparkSession, path: str, table: str | None = None) ->
 
 
 def new_hourly_rows(new_clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """Deduplicated clean rows of ``new_clean`` that are not already in ``stored``."""
+    """Deduplicated clean rows of ``new_clean`` that are not already in ``stored``.
+
+    Only the stored years and dates that the new rows touch are read.
+    """
     fresh = cleaning.dedup_global(new_clean)
-    return null_safe_anti_join(fresh, stored, [*CLEAN_COLUMNS, "year"])
+    dates = batch_values(new_clean, "date")
+    years = None if dates is None else sorted({d.year for d in dates if d is not None})
+    candidates = restrict_to_values(restrict_to_values(stored, "year", years), "date", dates)
+    return null_safe_anti_join(fresh, candidates, [*CLEAN_COLUMNS, "year"])
 
 
 def _append_via(added: DataFrame, table_path: str, added_path: str | None,
@@ -78,7 +114,8 @@ def append_hourly_rows(new_clean: DataFrame, table_path: str, table: str | None
     """
     spark = new_clean.sparkSession
     stored = read_or_empty(spark, table_path, cleaning.dedup_global(new_clean).schema)
-    n = _append_via(new_hourly_rows(new_clean, stored), table_path, added_path, "year")
+    added = new_hourly_rows(new_clean, stored).sortWithinPartitions("date")
+    n = _append_via(added, table_path, added_path, "year")
     refresh_readers(spark, table_path, table)
     return n
 
@@ -94,8 +131,13 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
 
 
 def new_readings(new_raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct readings of ``new_raw`` that match no stored reading (nulls equal)."""
-    return null_safe_anti_join(distinct_readings(new_raw), stored, TURNSTILE_DATA_COLUMNS)
+    """Distinct readings of ``new_raw`` that match no stored reading (nulls equal).
+
+    Only stored readings of the reading dates present in the batch are compared.
+    """
+    fresh = distinct_readings(new_raw)
+    candidates = restrict_to_values(stored, "reading_date", batch_values(new_raw, "reading_date"))
+    return null_safe_anti_join(fresh, candidates, TURNSTILE_DATA_COLUMNS)
 
 
 def append_readings(new_raw: DataFrame, readings_path: str, table: str | None = None,
@@ -107,7 +149,8 @@ def append_readings(new_raw: DataFrame, readings_path: str, table: str | None =
     from farebox.schemas import TURNSTILE_SCHEMA
     spark = new_raw.sparkSession
     stored = read_or_empty(spark, readings_path, TURNSTILE_SCHEMA)
-    n = _append_via(new_readings(new_raw, stored), readings_path, added_path, None)
+    added = new_readings(new_raw, stored).sortWithinPartitions("reading_date")
+    n = _append_via(added, readings_path, added_path, None)
     refresh_readers(spark, readings_path, table)
     return n
 
