@@ -68,8 +68,8 @@ def write_model(model: TurnstileChain, out: str) -> dict[str, str]:
     return paths
 
 
-# The report's query over the normalized tables: the ten stations with the highest
-# average daily net entries.
+# The station ranking over the normalized tables, in SQL: the ten stations with the
+# highest average daily net entries.
 REPORT_TOP_STATIONS_SQL = """
 SELECT s.station_name, AVG(d.net_entries) AS avg_daily_entries
 FROM daily_ridership d
@@ -81,7 +81,7 @@ LIMIT 10
 
 
 def report_top_stations(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Run the report's SQL on the stored model tables, registered as temporary views."""
+    """Run the station ranking SQL on the stored model tables, registered as temporary views."""
     for name in ("stations", "turnstiles", "readings", "daily_ridership"):
         spark.read.parquet(paths[name]).createOrReplaceTempView(name)
     return spark.sql(REPORT_TOP_STATIONS_SQL)
@@ -165,7 +165,7 @@ def daily_ridership(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_stations_by_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """The report's query: ten station names with the highest mean daily net entries."""
+    """The station ranking: ten station names with the highest mean daily net entries."""
     c = chain(spark, folder)
     return ts.top_stations_by_entries(c.daily, c.stations)
 

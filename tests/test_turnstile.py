@@ -1,4 +1,4 @@
-"""Turnstile counters: audit rows, deltas, resets, spikes, dimensions and the report query."""
+"""Turnstile counters: audit rows, deltas, resets, spikes, dimensions and the station ranking."""
 
 from __future__ import annotations
 
