@@ -74,14 +74,27 @@ def page_headers(spark: SparkSession, path: str) -> DataFrame:
                         .agg(F.min_by("value", "_pos").alias("header")))
 
 
+def _standard_scan(spark: SparkSession, path: str, names: list[str],
+                   columns: list[str]) -> DataFrame:
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return df.select(*[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c)
+                       for c in columns],
+                     F.regexp_extract(F.col("_metadata.file_path"), PAGE_IN_PATH, 1).alias("page"))
+
+
 def scan_raw_pages(spark: SparkSession, path: str,
                    columns: list[str] = RAW_TEXT_COLUMNS,
                    align_headers: bool = True) -> DataFrame:
     """Read all raw page files under ``path`` aligned by header name, plus ``page``.
 
-    Files are grouped by their header line; each group is read with a schema of its own
-    header names, and the groups are united by name. Files whose location names no page
-    are skipped. Raises ``NoRawPages`` when there is no page file at all.
+    The first line of every file is found by a distributed probe; the distinct header
+    lines are few. With one header, all files are read in one scan under those names.
+    With several, every file is read by position, joined to its own header by file path
+    (a table of one row per file), and each wanted column is picked from the position its
+    file's header gives it; the header rows themselves are dropped. No list of files ever
+    passes through one task. Files whose location names no page are skipped. Raises
+    ``NoRawPages`` when there is no page file at all.
 
     Finding the headers reads the first split of every file once more. When every file is
     known to carry the standard header (pages written by ``write_raw_pages``), pass
@@ -90,33 +103,48 @@ def scan_raw_pages(spark: SparkSession, path: str,
     if not fs.has_data_files(spark, path):
         raise NoRawPages(f"no raw page files under {path}")
     if not align_headers:
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-        df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-        page = F.regexp_extract(F.col("_metadata.file_path"), PAGE_IN_PATH, 1)
-        return (df.select(*columns, page.try_cast("long").alias("page"))
-                  .where(F.col("page").isNotNull()))
-    groups = (page_headers(spark, path).groupBy("header")
-              .agg(F.collect_list("file_path").alias("files")).collect())
-    frames = []
-    for g in groups:
-        names = _parse_header(g["header"])
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(g["files"])
-                   .withColumn("page", F.regexp_extract(F.col("_metadata.file_path"),
-                                                       PAGE_IN_PATH, 1)))
-        frames.append(df.select(*[F.col(f"`{c}`") if c in names else
-                                  F.lit(None).cast("string").alias(c) for c in columns],
-                                "page"))
-    if len(groups) > 1:
-        warnings.warn(f"raw pages under {path} have {len(groups)} different headers; "
-                      "aligned by name", stacklevel=2)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        out = _standard_scan(spark, path, list(columns), columns)
+    else:
+        headers = page_headers(spark, path)
+        variants = {r["header"]: _parse_header(r["header"])
+                    for r in headers.select("header").distinct().collect()}
+        if len(variants) == 1:
+            out = _standard_scan(spark, path, next(iter(variants.values())), columns)
+        else:
+            warnings.warn(f"raw pages under {path} have {len(variants)} different headers; "
+                          "aligned by name", stacklevel=2)
+            out = _aligned_scan(spark, path, headers, variants, columns)
     return (out.withColumn("page", F.col("page").try_cast("long"))
                .where(F.col("page").isNotNull()))
 
 
+def _aligned_scan(spark: SparkSession, path: str, headers: DataFrame,
+                  variants: dict[str, list[str]], columns: list[str]) -> DataFrame:
+    width = max(len(names) for names in variants.values())
+    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    options = dict(CSV_READ_OPTIONS, header="false")
+    df = (spark.read.options(**options).schema(positional).csv(path)
+               .withColumn("file_path", F.col("_metadata.file_path"))
+               .join(headers, "file_path"))
+    header_row = F.lit(False)
+    for line, names in variants.items():
+        same = F.col("header") == line
+        for i, n in enumerate(names):
+            same = same & (F.trim(F.col(f"_c{i}")) == n)
+        header_row = header_row | same
+    picked = []
+    for c in columns:
+        expr = None
+        for line, names in variants.items():
+            if c in names:
+                cond = F.col("header") == line
+                value = F.col(f"_c{names.index(c)}")
+                expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        picked.append((expr if expr is not None else F.lit(None).cast("string")).alias(c))
+    return df.where(~header_row).select(
+        *picked, F.regexp_extract("file_path", PAGE_IN_PATH, 1).alias("page"))
+
+
 def read_page_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read raw page files with names from the header and types inferred from the text.
 

@@ -43,6 +43,7 @@ def test_raw_pages_align_by_header_name(spark, scratch):
         back = raw_pages.scan_raw_pages(spark, out)
     got = sorted((r["page"], r["transit_mode"], r["borough"]) for r in back.collect())
     assert got == [(1, "x1", "y1"), (2, "x2", "y2")]
+    assert back.where(F.col("georeference").isNotNull()).count() == 0
 
 
 def test_tricky_text_survives_pages(spark, scratch):
