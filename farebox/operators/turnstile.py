@@ -121,7 +121,11 @@ def with_previous_reading(readings: DataFrame, key: list[str] | None = None) ->
     carry = lasts.select(
         *slice_key,
         F.lag("_last").over(Window.partitionBy(*key).orderBy("_day")).alias("_carry"))
-    joined = r.join(carry, slice_key, "left")
+    # A null-safe key keeps Spark from inferring extra filters for the carry side only, so
+    # both sides stay the same plan below the window and share one exchange.
+    carry = carry.select(*[F.col(c).alias(f"_k_{c}") for c in slice_key], "_carry")
+    cond = [r[c].eqNullSafe(carry[f"_k_{c}"]) for c in slice_key]
+    joined = r.join(carry, cond, "left").drop(*[f"_k_{c}" for c in slice_key])
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     keep = [c for c in readings.columns if c != "_day"]
     return (joined.withColumn("_p", prev)
