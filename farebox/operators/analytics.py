@@ -48,7 +48,9 @@ def top_stations(rides: DataFrame, k: int = 10) -> DataFrame:
         F.avg("riders").alias("avg_daily_ridership"))
     order = [F.desc("avg_daily_ridership"), F.asc("station_complex_id")]
     top = per_station.orderBy(*order).limit(k)
-    named = top.join(lowest_names(rides, ["station_complex_id"]), "station_complex_id", "left")
+    names = lowest_names(rides, ["station_complex_id"]).withColumnRenamed("station_complex_id", "_id")
+    # Null-safe keys infer no filter for the name side alone, so both sides read one shuffle.
+    named = top.join(names, top["station_complex_id"].eqNullSafe(names["_id"]), "left").drop("_id")
     return named.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                         "station_complex_id", "station_complex", "avg_daily_ridership")
 
@@ -138,7 +140,7 @@ def line_ridership(rides: DataFrame, station_lines: DataFrame) -> DataFrame:
 def holiday_comparison(daily_system: DataFrame, holidays: DataFrame, value: str) -> DataFrame:
     """Each holiday's total against the mean of ordinary days of its weekday, month and year."""
     h = holidays.select(F.col("holiday_date").alias("date"), "holiday_name")
-    keyed = daily_system.select(
+    keyed = daily_system.where(F.col("date").isNotNull()).select(
         "date", F.col(value).alias("riders"),
         F.year("date").alias("_y"), F.month("date").alias("_m"), F.dayofweek("date").alias("_d"))
     ordinary = keyed.join(h, "date", "left_anti")

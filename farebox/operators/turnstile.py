@@ -76,7 +76,9 @@ def preferred_readings(readings: DataFrame) -> DataFrame:
     exactly what the delta window needs next, so no second shuffle or sort follows.
     """
     text_cols = [*DEVICE, "reading_date", "reading_time", "reading_type", "entries", "exits"]
-    distinct = readings.select(*text_cols).distinct()
+    # Devices are never null; stating it keeps every consumer of these rows on one plan.
+    known = F.col("control_area").isNotNull() & F.col("unit").isNotNull() & F.col("scp").isNotNull()
+    distinct = readings.where(known).select(*text_cols).distinct()
     parsed = (distinct.withColumn("reading_ts", reading_ts_expr("reading_date", "reading_time"))
                       .where(F.col("reading_ts").isNotNull())
                       .withColumn("_day", F.col("reading_ts").cast("date")))
