@@ -47,8 +47,8 @@ def write_model(model: TurnstileChain, out: str) -> dict[str, str]:
     """Write stations, turnstiles, readings and daily ridership under ``out``.
 
     The dimensions are written first and read back, so the fact and daily tables join
-    against stored ids rather than recomputing them; every turnstile's station is
-    checked before anything else is written. Daily ridership is then rebuilt from the
+    against stored ids rather than recomputing them; every stored turnstile's station is
+    checked before the readings and daily tables are written. Daily ridership is then rebuilt from the
     stored readings table, as the model intends, so raw files are parsed only for the
     dimensions and the readings.
     """
@@ -56,10 +56,10 @@ def write_model(model: TurnstileChain, out: str) -> dict[str, str]:
     paths = {name: f"{out.rstrip('/')}/{name}" for name in MODEL_TABLES}
     model.stations.write.mode("overwrite").parquet(paths["stations"])
     stations = spark.read.parquet(paths["stations"])
-    turnstiles = ts.turnstiles_dim(model.with_ts, model.name_map, stations)
-    ts.check_turnstile_stations(turnstiles, stations)
-    turnstiles.write.mode("overwrite").parquet(paths["turnstiles"])
+    ts.turnstiles_dim(model.with_ts, model.name_map, stations).write.mode(
+        "overwrite").parquet(paths["turnstiles"])
     turnstiles = spark.read.parquet(paths["turnstiles"])
+    ts.check_turnstile_stations(turnstiles, stations)
     ts.readings_fact(model.dedup, turnstiles).write.mode("overwrite").parquet(paths["readings"])
     readings = spark.read.parquet(paths["readings"])
     deltas = ts.valid_deltas(readings, model.max_delta, key=["turnstile_id"])
