@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, decontaminate, pii, token_store, url_filter
+from farebox.llm import bpe, decontaminate, pii, quality, token_store, toxicity, url_filter, vector_search
 from farebox.session import work_area
 
 #: Id that ends each document in the token store.
@@ -54,3 +54,33 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode(encoded.drop("text"), tokenizer).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def _held_out(parts: int, kept_back: int) -> Column:
+    """Whether a document belongs to the part of the ids that no model learns labels from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == kept_back
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a line model learnt from labels outside the held-out part."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _held_out(4, 2)
+    labels = _table(spark, folder, "labels").where(~held_out)
+    model = quality.fit(*quality.sample_labelled(docs, labels, "quality", quality.TRAIN_DOCS))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD_FROM).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a word list learnt from labels outside the held-out part."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _held_out(5, 0)
+    labels = _table(spark, folder, "labels").where(~held_out)
+    sample = quality.sample_labelled(docs, labels, "toxic", toxicity.TRAIN_DOCS)
+    model = toxicity.fit(*sample, toxicity.letter_model(docs))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for each vector whose id is divisible by 100."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
