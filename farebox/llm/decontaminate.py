@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.llm.batches import add_columns, utf8
+from farebox.llm.batches import add_columns
+from farebox.llm.words import Words, windows
 
 #: Words in a window.
 WINDOW = 13
@@ -22,12 +23,6 @@ BLOCK_BYTES = 16_000_000
 #: Size of the table that sorts out most windows before the exact look-up, as a power of two.
 TABLE_BITS = 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_WORD = np.zeros(256, bool)
-_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
-_BASE, _STEP = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
-
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),
     T.StructField("hits", T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("word", "end_word", "start", "end")]))),
@@ -35,48 +30,6 @@ FOUND = T.StructType([
 ])
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), base, np.uint64)]), dtype=np.uint64)
-
-
-class Words:
-    """Words of a batch of texts: runs of digits, a-z and non-ASCII characters."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        data, self.offsets = utf8(texts)
-        self.data = _LOWER[data]
-        inside = np.concatenate([[False], _WORD[self.data], [False]])
-        edge = inside[1:] != inside[:-1]
-        # Where one text ends in a word and the next begins with one, both edges coincide.
-        joint = np.unique(self.offsets[1:-1])
-        joint = joint[inside[joint] & inside[joint + 1]] if len(joint) else joint
-        self.starts = np.union1d(np.flatnonzero(edge & inside[1:]), joint)
-        self.ends = np.union1d(np.flatnonzero(edge & inside[:-1]), joint)
-        self.first = np.searchsorted(self.starts, self.offsets)  # per text, its first word
-        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.first))
-
-    def hashes(self) -> np.ndarray:
-        sizes = self.ends - self.starts
-        if not len(sizes):
-            return np.zeros(0, np.uint64)
-        firsts = np.cumsum(sizes) - sizes
-        within = np.arange(int(sizes.sum())) - np.repeat(firsts, sizes)
-        letters = self.data[_WORD[self.data]].astype(np.uint64) + np.uint64(1)
-        return np.add.reduceat(letters * _powers(_BASE, int(sizes.max()))[within], firsts)
-
-    def gram(self, word: int, size: int) -> bytes:
-        return b" ".join(self.data[self.starts[w]:self.ends[w]].tobytes() for w in range(word, word + size))
-
-
-def windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` words, text borders ignored."""
-    n = len(hashes) - size + 1
-    total = np.zeros(max(n, 0), np.uint64)
-    for k, power in enumerate(_powers(_STEP, size)):
-        total += hashes[k:k + n] * power if n > 0 else total
-    return total ^ (total >> np.uint64(31))
-
-
 class NGrams:
     """Exact n-grams of test items by window size, with their sorted hashes and a bit table."""
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, decontaminate, pii, quality, token_store, toxicity, url_filter, vector_search
+from farebox.llm import (
+    bpe,
+    decontaminate,
+    near_dedup,
+    pii,
+    quality,
+    repeated_text,
+    token_store,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from farebox.session import work_area
 
 #: Id that ends each document in the token store.
@@ -84,3 +95,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for each vector whose id is divisible by 100."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it is the one kept."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, with a digest of the bytes that are left."""
+    return repeated_text.remove_repeated(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.when(F.col("kept").isNull(), F.col("sha256")).otherwise(F.sha2("kept", 256)).alias("kept_sha256"))

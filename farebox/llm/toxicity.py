@@ -30,7 +30,7 @@ TOXIC_FROM = 0.5
 CACHE_WORDS = 1_000_000
 
 #: Lengths of the word beginnings that count like whole words, since endings vary.
-STEMS = (4, 5, 6)
+STEMS = range(4, 10)
 
 #: Letters that a sign may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -42,6 +42,7 @@ LOOK_ALIKE, SEPARATOR, REPEAT = -1.5, -1.0, -2.5
 _STATES = 27  # 0 is the border of a word, then a to z
 _SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _TRIM = re.compile(r"^[^a-z0-9@$]+|[^a-z0-9]+$")
+_ENDS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
 #: Letters only, none three times in a row: ordinary spelling, which stands for itself.
 _PLAIN = re.compile(r"(?!.*(.)\1\1)[a-z]*", re.DOTALL)
 
@@ -74,9 +75,10 @@ def written_words(text: str) -> list[str]:
     return words + [run.replace(" ", "") for run in _SPACED.findall(text.lower())]
 
 
-def forms(word: str) -> set[str]:
-    """A restored word, and its beginnings marked by a hyphen."""
-    return {word, *(f"{word[:n]}-" for n in STEMS if len(word) >= n)} if word else set()
+def forms(written: str, restored: str) -> set[str]:
+    """A restored word and its beginnings, marked by a hyphen; with accents, those as written too."""
+    words = {restored} if written.isascii() else {restored, written.strip(_ENDS)}
+    return {w[:n] + "-" for w in words for n in STEMS if len(w) >= n} | words - {""}
 
 
 def restore(words: list[str], model: np.ndarray) -> list[str]:
@@ -154,7 +156,7 @@ class ToxicityModel:
         known = self.known
         new = list({w for words in written for w in words if w not in known})
         for word, plain in zip(new, restore([_TRIM.sub("", fold(w)) for w in new], self.letters)):
-            known[word] = max((self.words.get(f, 0.0) for f in forms(plain)), default=0.0)
+            known[word] = max((self.words.get(f, 0.0) for f in forms(word, plain)), default=0.0)
         return np.array([sum(map(known.__getitem__, words)) for words in written])
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -172,12 +174,12 @@ def fit(texts: list[str], labels: list[int], letters: np.ndarray) -> ToxicityMod
     """
     written = [set(written_words(t)) for t in texts]
     every = list(set().union(*written))
-    plain = {w: forms(p) for w, p in zip(every, restore([_TRIM.sub("", fold(w)) for w in every], letters))}
+    plain = {w: forms(w, p) for w, p in zip(every, restore([_TRIM.sub("", fold(w)) for w in every], letters))}
     held = [set().union(*(plain[w] for w in words)) for words in written]
     toxic = {i for i, label in enumerate(labels) if label}
     clean = Counter(w for i, words in enumerate(held) if i not in toxic for w in words)
     in_toxic = Counter(w for i in toxic for w in held[i])
-    usual = max(3, len(toxic) // 25)
+    usual = max(3, len(toxic) // 50)
     telling = {w for w, n in in_toxic.items() if n >= usual and n >= 9 * clean[w]}
     left, weights = set(toxic), {}
     gain = Counter(w for i in left for w in held[i] & telling)
