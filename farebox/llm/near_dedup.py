@@ -32,7 +32,9 @@ HASHES = 8
 #: Members that each bucket compares the others with, one after another.
 ROUNDS = 3
 
-_SALTS = np.random.default_rng(20).integers(1, 2**63, 2 * HASHES, dtype=np.uint64)
+#: Each minhash turns the shingle hashes by its own salt and odd factor.
+_SALTS, _FACTORS = np.random.default_rng(20).integers(1, 2**63, (2, 2 * HASHES, 1), dtype=np.uint64)
+_FACTORS |= np.uint64(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -40,6 +42,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def minhashes(shingles: np.ndarray) -> np.ndarray:
+    """The least turned hash for each function; none for an empty set."""
+    if not len(shingles):
+        return np.zeros(0, np.int64)
+    blocks = (shingles[i:i + 4096] for i in range(0, len(shingles), 4096))  # stay within the processor's cache
+    return np.min([((b ^ _SALTS) * _FACTORS).min(axis=1) for b in blocks], axis=0).view(np.int64)
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; one of all words if they are too few."""
     words = Words(texts, SPACED)
@@ -59,11 +69,10 @@ def sketch(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
             sets = shingle_sets(batch.column(text))
-            mins = [np.array([_mix(s ^ salt).min() for salt in _SALTS]).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(doc_id), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(mins, pa.list_(pa.int64())),
+                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([minhashes(s) for s in sets], pa.list_(pa.int64())),
             ], names=["id", "n_shingles", "digest", "shingles", "mins"])
 
     return docs.select(F.col(doc_id).cast("long").alias(doc_id), text).mapInArrow(
