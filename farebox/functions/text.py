@@ -13,10 +13,10 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 
 # A decimal number: optional surrounding white space, optional sign, digits with an
 # optional decimal point, optional exponent.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # A whole number as a type-inferring reader sees it: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 
 def null_if_missing(col: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:

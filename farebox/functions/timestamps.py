@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date, the letter T or one space, time, optional fraction of 1 to 6 digits.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Full English day names in the order of Spark's dayofweek (1 = Sunday).
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -47,7 +47,7 @@ def reading_timestamp(reading_date: Column | str, reading_time: Column | str) ->
     d, t = _col(reading_date), _col(reading_time)
     iso = F.concat(F.substring(d, 7, 4), F.lit("-"), F.substring(d, 1, 2), F.lit("-"),
                    F.substring(d, 4, 2), F.lit(" "), t)
-    ok = d.rlike(r"^\d{2}/\d{2}/\d{4}$") & t.rlike(r"^\d{2}:\d{2}:\d{2}$")
+    ok = d.rlike(r"^\d{2}/\d{2}/\d{4}\z") & t.rlike(r"^\d{2}:\d{2}:\d{2}\z")
     return F.when(ok, iso.try_cast("timestamp_ntz"))
 
 

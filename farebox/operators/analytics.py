@@ -161,7 +161,8 @@ def distribution(daily: DataFrame, key: str, value: str, total: str, exact: bool
     """Per key: total, share of the system, day count and quartiles of the daily values.
 
     Exact quartiles interpolate between order statistics; Spark keeps one counter per
-    distinct daily value of a key, which is bounded by the number of days. The approximate
+    distinct daily value of a key, which is bounded by the number of days. The share is null
+    when the system total is zero. The approximate
     form uses a quantile sketch whose rank error is at most ``1 / accuracy``.
     """
     if exact:
@@ -174,7 +175,7 @@ def distribution(daily: DataFrame, key: str, value: str, total: str, exact: bool
                          q.alias("_q")))
     system = per_key.agg(F.sum(total)).scalar()
     return per_key.select(
-        key, total, (F.col(total) / system).alias("share"), "n_days",
+        key, total, F.try_divide(F.col(total).cast("double"), F.lit(system).cast("double")).alias("share"), "n_days",
         F.col("_q")[0].cast("double").alias("q1_daily"),
         F.col("_q")[1].cast("double").alias("median_daily"),
         F.col("_q")[2].cast("double").alias("q3_daily"))

@@ -111,8 +111,14 @@ def dedup_global(clean: DataFrame) -> DataFrame:
 
 
 def clean_unique_rows(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
-    """Raw hourly rows to the deduplicated input of all hourly analytics, in one shuffle."""
-    return dedup_global(clean_rows(raw, years))
+    """Raw hourly rows to the deduplicated input of all hourly analytics, in one shuffle.
+
+    Copies are removed before the time parts are derived, so these are not shuffled.
+    """
+    df = ridership_range_filter(drop_null_critical(year_filter(conform_types(raw), years)))
+    typed = [c for c in CLEAN_COLUMNS if c not in ("date", "hour", "day_of_week")]
+    return derive_time_parts(df.select(*typed).distinct()).select(
+        *CLEAN_COLUMNS, F.year("transit_timestamp").alias("year"))
 
 
 __all__ = [

@@ -208,9 +208,13 @@ def turnstiles_dim(with_ts: DataFrame, name_map: DataFrame, stations: DataFrame)
     device_station = (latest.withColumn("_r", F.row_number().over(pick)).where("_r = 1")
                             .join(stations, "station_name")
                             .select(*DEVICE, F.col("id").alias("station_id")))
-    return device_station.select(
-        F.row_number().over(Window.orderBy(*DEVICE)).cast("long").alias("id"), *DEVICE,
-        "station_id")
+    # Devices are numbered within their booth; only one count per booth meets in one task.
+    areas = device_station.groupBy("control_area").agg(F.count(F.lit(1)).alias("_n"))
+    before = areas.select("control_area", (F.sum("_n").over(Window.orderBy("control_area"))
+                                           - F.col("_n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("control_area").orderBy("unit", "scp"))
+    return device_station.join(before, "control_area").select(
+        (F.col("_before") + within).cast("long").alias("id"), *DEVICE, "station_id")
 
 
 def check_turnstile_stations(turnstiles: DataFrame, stations: DataFrame) -> None:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import month_key
+from farebox.functions.timestamps import reading_timestamp
 from farebox.operators import cleaning
 from farebox.operators import turnstile as ts
 from farebox.schemas import CLEAN_COLUMNS, TURNSTILE_DATA_COLUMNS
@@ -27,34 +28,19 @@ def null_safe_anti_join(new: DataFrame, stored: DataFrame, columns: list[str]) -
     return new.join(stored.select(*columns), cond, "left_anti")
 
 
-# Most distinct key values of a new batch that are turned into a pushed-down filter on the
-# stored table; beyond it the anti join reads the stored table whole.
-PRUNE_VALUES_LIMIT = 10_000
+def within_batch_range(stored: DataFrame, new: DataFrame, *columns: Column) -> DataFrame:
+    """Stored rows that lie in the new batch's range of every column, or have no value there.
 
-
-def batch_values(new: DataFrame, column: str, limit: int = PRUNE_VALUES_LIMIT) -> list | None:
-    """The distinct values of ``column`` in a new batch, or None when there are more than
-    ``limit`` of them."""
-    values = [r[0] for r in new.select(column).distinct().limit(limit + 1).collect()]
-    return None if len(values) > limit else values
-
-
-def restrict_to_values(stored: DataFrame, column: str, values: list | None) -> DataFrame:
-    """Stored rows whose ``column`` is one of ``values`` (null included when listed).
-
-    A batch spans a few days, so its distinct values form a short list; as an ``IN``
-    filter it reaches the Parquet scan, where partition values and row-group statistics
-    skip everything else. It only narrows the candidates of a null-safe comparison on a
-    set of columns that includes ``column``, so the result is unchanged. ``None`` (too
-    many values) leaves the stored table as it is.
+    One row of bounds narrows the stored side of a null-safe comparison, whatever the size of
+    the batch; the comparison includes all that ``columns`` derive from, so its result is
+    unchanged.
     """
-    if values is None:
-        return stored
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(column).isNull()
-    return stored.where(cond)
+    bounds = new.agg(*[f(c).alias(f"{f.__name__}{i}") for i, c in enumerate(columns) for f in (F.min, F.max)]).first()
+    for i, column in enumerate(columns):
+        low, high = bounds[f"min{i}"], bounds[f"max{i}"]
+        near = column.between(F.lit(low), F.lit(high)) if low is not None else F.lit(False)
+        stored = stored.where(near | column.isNull())
+    return stored
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -78,12 +64,11 @@ def refresh_readers(spark: SparkSession, path: str, table: str | None = None) ->
 def new_hourly_rows(new_clean: DataFrame, stored: DataFrame) -> DataFrame:
     """Deduplicated clean rows of ``new_clean`` that are not already in ``stored``.
 
-    Only the stored years and dates that the new rows touch are read.
+    Only stored rows in the range of dates that the new rows span are read; the range of years
+    prunes whole partitions.
     """
     fresh = cleaning.dedup_global(new_clean)
-    dates = batch_values(new_clean, "date")
-    years = None if dates is None else sorted({d.year for d in dates if d is not None})
-    candidates = restrict_to_values(restrict_to_values(stored, "year", years), "date", dates)
+    candidates = within_batch_range(stored, new_clean, F.col("year"), F.col("date"))
     return null_safe_anti_join(fresh, candidates, [*CLEAN_COLUMNS, "year"])
 
 
@@ -133,10 +118,11 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
 def new_readings(new_raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct readings of ``new_raw`` that match no stored reading (nulls equal).
 
-    Only stored readings of the reading dates present in the batch are compared.
+    Only stored readings in the range of the batch's dates, or without a valid date, are compared.
     """
     fresh = distinct_readings(new_raw)
-    candidates = restrict_to_values(stored, "reading_date", batch_values(new_raw, "reading_date"))
+    day = reading_timestamp("reading_date", F.lit("00:00:00")).cast("date")
+    candidates = within_batch_range(stored, new_raw, day)
     return null_safe_anti_join(fresh, candidates, TURNSTILE_DATA_COLUMNS)
 
 

@@ -9,6 +9,7 @@ data source (``api_source``) records, and what the collection job turns into raw
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,10 +120,13 @@ def collect_pages(responses: DataFrame, pages_path: str, manifest_path: str) ->
     spark = responses.sparkSession
     manifest = read_manifest(spark, manifest_path)
     todo = responses.join(manifest.select("page"), "page", "left_anti")
-    failures = failed_offsets(todo).orderBy("page", "page_offset").limit(20).collect()
-    if failures:
-        where = ", ".join(f"page {r['page']} offset {r['page_offset']}" for r in failures)
-        raise CollectionError(f"every request failed for {where}")
+    failures = failed_offsets(todo)
+    if n_failed := failures.count():
+        listed = f"{manifest_path.rstrip('/')}-failed-{uuid.uuid4().hex[:12]}"
+        failures.write.parquet(listed)
+        first = failures.orderBy("page", "page_offset").first()
+        raise CollectionError(f"every request failed for {n_failed} pages and offsets, listed in "
+                              f"{listed}; the first is page {first['page']} offset {first['page_offset']}")
     records = response_records(todo)
     write_raw_pages(records, pages_path, mode="replace")
     counts = records.groupBy("page").agg(F.count(F.lit(1)).alias("n_rows"))

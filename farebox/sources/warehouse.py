@@ -86,17 +86,21 @@ def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
     return read_years(spark, path, [year])
 
 
+# Text keeps its white space and timestamps their microseconds on the way out and back.
+EXPORT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+                  "ignoreTrailingWhiteSpace": False,
+                  "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def export_clean_csv(clean: DataFrame, path: str) -> None:
     """Write the fourteen clean columns as one CSV data set with a header, replacing any
     earlier export."""
-    (clean.select(*CLEAN_COLUMNS).write.mode("overwrite")
-          .option("header", "true").option("escape", '"').csv(path))
+    clean.select(*CLEAN_COLUMNS).write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean CSV export back with the clean types."""
-    return (spark.read.option("header", "true").option("escape", '"')
-                 .schema(CLEAN_SCHEMA).csv(path))
+    return spark.read.options(**EXPORT_OPTIONS, multiLine=True).schema(CLEAN_SCHEMA).csv(path)
 
 
 # ---------------------------------------------------------------------------
@@ -137,28 +141,26 @@ def assert_loadable(report: list) -> None:
 def with_surrogate_ids(rows: DataFrame, start: int | F.Column) -> DataFrame:
     """Number rows ``start+1 ... start+n``; rows of an earlier date get lower ids.
 
-    Rows of each date are spread over hash buckets of their scan position; a small table
+    Rows of each date are spread over buckets by a hash of their values; a small table
     of counts per (date, bucket) gives each bucket its offset through a running sum, and
     rows are numbered within their bucket. No step gathers all rows, or all rows of one
     date, into one task. Rows are range-partitioned by (date, bucket) for the numbering,
     so each task, and so each written file, holds a contiguous run of dates, which keeps
-    the row-group statistics of the stored table selective for date lookups. The scan
-    position is stable for a re-run task, so ids are too; ``rows`` should therefore come
-    straight from a scan, not from a shuffle.
+    the row-group statistics of the stored table selective for date lookups. Buckets and
+    order depend only on the rows, so a re-run task or another layout gives the same ids.
     """
-    keyed = (rows.withColumn("_pos", F.monotonically_increasing_id())
-                 .withColumn("_b", F.pmod(F.xxhash64("_pos"), F.lit(ID_BUCKETS_PER_DATE))))
+    keyed = rows.withColumn("_b", F.pmod(F.xxhash64(*rows.columns), F.lit(ID_BUCKETS_PER_DATE)))
     counts = keyed.groupBy("date", "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("date", "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("date", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .alias("_off"))
-    within = Window.partitionBy("date", "_b").orderBy("_pos")
+    within = Window.partitionBy("date", "_b").orderBy(*rows.columns)
     start_col = start if isinstance(start, F.Column) else F.lit(start)
     ranged = keyed.repartitionByRange("date", "_b")
     return (ranged.join(offsets, ["date", "_b"])
                   .withColumn("id", (start_col + F.col("_off") + F.row_number().over(within))
                               .cast("long"))
-                  .drop("_pos", "_b", "_off"))
+                  .drop("_b", "_off"))
 
 
 def stored_max_id(spark: SparkSession, path: str) -> int:

@@ -24,12 +24,12 @@ def stream_raw_pages(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw CSV pages under ``path`` as a stream, with ``page`` from each file's location.
 
-    A stream needs a fixed schema, so files are read by position in the standard column
-    order; use ``scan_raw_pages`` for a batch read that aligns headers by name.
+    A stream needs a fixed schema, so files must have the standard column order; one with
+    another header stops the stream. ``scan_raw_pages`` aligns headers by name in a batch read.
     """
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS])
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema)
+    reader = spark.readStream.options(**CSV_READ_OPTIONS | {"enforceSchema": "false"}).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(path)

@@ -67,6 +67,8 @@ def test_failed_page_stops_collection_and_marks_nothing(spark, scratch):
         api.collect_pages(df, pages, manifest)
     except api.CollectionError as e:
         assert "page 10" in str(e)
+        listed = str(e).split("listed in ")[1].split(";")[0]
+        assert [tuple(r) for r in spark.read.parquet(listed).collect()] == [(10, 0)]
     else:
         raise AssertionError("a page whose requests all failed must stop the job")
     assert api.read_manifest(spark, manifest).count() == 0
