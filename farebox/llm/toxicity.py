@@ -174,13 +174,16 @@ def fit(texts: list[str], labels: list[int], letters: np.ndarray) -> ToxicityMod
     """
     written = [set(written_words(t)) for t in texts]
     every = list(set().union(*written))
-    plain = {w: forms(w, p) for w, p in zip(every, restore([_TRIM.sub("", fold(w)) for w in every], letters))}
-    held = [set().union(*(plain[w] for w in words)) for words in written]
+    restored = dict(zip(every, restore([_TRIM.sub("", fold(w)) for w in every], letters)))
     toxic = {i for i, label in enumerate(labels) if label}
-    clean = Counter(w for i, words in enumerate(held) if i not in toxic for w in words)
-    in_toxic = Counter(w for i in toxic for w in held[i])
+    in_toxic = Counter(f for i in toxic for f in set().union(*(forms(w, restored[w]) for w in written[i])))
     usual = max(3, len(toxic) // 50)
-    telling = {w for w, n in in_toxic.items() if n >= usual and n >= 9 * clean[w]}
+    frequent = {f for f, n in in_toxic.items() if n >= usual}
+    # Only what toxic documents often hold is counted elsewhere, which keeps the counts small.
+    told = {w: found for w, plain in restored.items() if (found := forms(w, plain) & frequent)}
+    held = [set().union(*(told[w] for w in words if w in told)) for words in written]
+    clean = Counter(w for i, words in enumerate(held) if i not in toxic for w in words)
+    telling = {w for w in frequent if in_toxic[w] >= 9 * clean[w]}
     left, weights = set(toxic), {}
     gain = Counter(w for i in left for w in held[i] & telling)
     while gain and gain[word := max(gain, key=lambda w: (gain[w], in_toxic[w], w))] >= 3:
