@@ -4,9 +4,11 @@ Two small collections of minhashes are drawn for each document. Every pair of on
 each makes a table key, so a few hashes serve many tables. Documents that share a key are
 candidates; a link needs the real overlap of their full shingle sets.
 
-Copies with equal sets are one class from the start. In each bucket the members are compared
-with one of them, never all with all, and buckets that still hold several groups get another
-one to compare with in the next round. So work and rows stay in proportion to the bucket.
+Copies with equal sets are one class from the start. Each bucket first compares its members with
+one of them, which joins nearly all members of large groups. Those still outside the bucket's
+largest group are then compared with every member of another group, in blocks of bounded size, by
+bitmaps that bound the overlap from above. Only pairs within that bound are written, and their
+full sets decide. So no link between members of a bucket is lost, and no task holds a whole bucket.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ SHINGLE, SIMILAR = 5, 75
 #: Minhashes in each of the two collections. A pair at the least similarity meets in none of the
 #: HASHES ** 2 tables with a chance of 2 * 0.25 ** HASHES, 3 in 100,000.
 HASHES = 8
-#: Members that each bucket compares the others with, one after another.
-ROUNDS = 3
+#: Documents outside the largest group of a bucket, and members of it, that are compared at once.
+OUTSIDE, MEMBERS = 256, 2048
+#: Bits of the bitmap that holds, for each slot, whether a set has an odd number of shingles in it.
+BITS = 4096
 
 #: Each minhash turns the shingle hashes by its own salt and odd factor.
 _SALTS, _FACTORS = np.random.default_rng(20).integers(1, 2**63, (2, 2 * HASHES, 1), dtype=np.uint64)
@@ -88,6 +92,72 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         & (100 * shared >= SIMILAR * (F.col("a_n") + F.col("b_n") - shared))).select("a", "b")
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Bitmap of the slots that hold an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits.
+    """
+    slots = shingles.view(np.uint64) % np.uint64(BITS)
+    return np.packbits((np.bincount(slots.astype(np.int64), minlength=BITS) & 1).astype(bool)).tobytes()
+
+
+def _with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = (np.asarray(s.values) for s in batch.column("shingles"))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.array([parities(s) for s in sets], pa.binary())],
+                                         names=["id", "n_shingles", "bits"])
+
+
+def _possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different components whose bitmaps allow a link. Rows come sorted by block."""
+
+    def compare(block: pa.Table) -> pa.RecordBatch:
+        ids, sizes, groups = (block[c].to_numpy() for c in ("id", "n_shingles", "component"))
+        bits = np.frombuffer(b"".join(block["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        outside = block["outside"].to_numpy()
+        members, found = np.flatnonzero(~outside), []
+        for i in np.flatnonzero(outside):
+            near = members[(groups[members] != groups[i]) & (100 * np.minimum(sizes[members], sizes[i]) >= SIMILAR * np.maximum(sizes[members], sizes[i]))]
+            differ = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            # A link needs 100 * shared >= SIMILAR * union, where union - shared is the difference.
+            near = near[(100 + SIMILAR) * differ <= (100 - SIMILAR) * (sizes[near] + sizes[i])]
+            found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in pairs], names=["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        edges = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
+        for start, stop in zip([0, *edges], [*edges, len(blocks)]):
+            if held and held[-1].column("block")[0].as_py() != blocks[start]:
+                yield compare(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield compare(pa.Table.from_batches(held))
+
+
+def _unjoined_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no component, as far as a link is possible.
+
+    ``members`` has the columns key, id and component.
+    """
+    counts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    buckets = counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+    # Two members were compared already.
+    placed = members.join(buckets.where("n > 2 and most < n"), "key").withColumn("outside", F.col("component") != F.col("main"))
+    parts = lambda n, size: F.ceil(n / size).cast("int")
+    outer, inner = parts(F.col("n") - F.col("most"), OUTSIDE), parts(F.col("n"), MEMBERS)
+    every, own = lambda n: F.sequence(F.lit(0), n - 1), lambda n: F.array(F.pmod(F.xxhash64("id"), n).cast("int"))
+    dealt = lambda rows, first, second: rows.withColumn("first", F.explode(first)).withColumn("second", F.explode(second))
+    blocks = dealt(placed.where("outside"), own(outer), every(inner)).unionByName(
+        dealt(placed.withColumn("outside", F.lit(False)), every(outer), own(inner)))
+    bits = sets.join(placed.select("id").distinct(), "id", "left_semi").mapInArrow(_with_parities, "id bigint, n_shingles bigint, bits binary")
+    return blocks.select(F.xxhash64("key", "first", "second").alias("block"), "id", "component", "outside").join(bits, "id").repartition(
+        "block").sortWithinPartitions("block").mapInArrow(_possible_links, "a bigint, b bigint").distinct()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -112,26 +182,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     full.select("id", "n_shingles", "shingles").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    groups = links = None
-    for turn in range(ROUNDS):
-        placed = members.withColumn("component", F.col("id")) if groups is None else members.join(
-            groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        hubs = placed.groupBy("key").agg(
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(turn))).alias("hub"),
-            (F.min("component") < F.max("component")).alias("open")).where("open").drop("open")
-        pairs = placed.join(hubs, "key").where("component != hub.component").select(
-            F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        _similar(pairs, sets).write.parquet(f"{folder}/links-{turn}")
-        found = spark.read.parquet(f"{folder}/links-{turn}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-
-    grouped = sketches.select("id", "n_shingles", "digest").join(classes, "digest", "left")
-    if groups is not None:
-        grouped = grouped.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
-    else:
-        grouped = grouped.withColumn("component", F.lit(None).cast("long"))
+    # The same few documents are compared with in most tables, so that few different pairs arise.
+    hubs = members.groupBy("key").agg(F.min_by("id", F.struct(F.xxhash64("id"), "id")).alias("hub"))
+    pairs = members.join(hubs, "key").where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    _similar(pairs, sets).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    placed = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    _similar(_unjoined_pairs(placed, sets), sets).write.parquet(f"{folder}/late-links")
+    groups = components(links.unionByName(spark.read.parquet(f"{folder}/late-links")))
+
+    grouped = sketches.select("id", "n_shingles", "digest").join(classes, "digest", "left").join(
+        groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id", "id")
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))

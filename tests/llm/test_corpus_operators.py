@@ -82,26 +82,43 @@ def test_benchmark_windows_short_items_and_passes(spark, monkeypatch):
     assert decontaminate.drop_contaminated(docs_of(spark, texts), tests).count() == 3
 
 
-def test_near_duplicates_equal_an_exact_join(spark):
-    base = words(200, 4).split()
-    texts = [" ".join(base), " ".join(base).upper(), " ".join(base[:150] + ["new"] + base[151:]), " ".join(base[:90]), "a b", "A  b", "c", "", None, "  "]
-    texts += [" ".join(base[:i] + ["edit"] + base[i + 1:]) for i in range(0, 200, 9)]
+def linked_groups(texts):
+    """Id, set size and smallest reachable id of each text, from all pairs."""
     sets = []
     for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(1, len(texts) + 1))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and a and b and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return {i + 1: (len(s), g + 1, g == i) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_near_duplicates_equal_an_exact_join(spark):
+    base = words(200, 4).split()
+    texts = [" ".join(base), " ".join(base).upper(), " ".join(base[:150] + ["new"] + base[151:]), " ".join(base[:90]), "a b", "A  b", "c", "", None, "  "]
+    texts += [" ".join(base[:i] + ["edit"] + base[i + 1:]) for i in range(0, 200, 9)]
     rows = near_dedup.near_duplicates(docs_of(spark, texts)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
-        i: (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group), 1)}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == linked_groups(texts)
     assert near_dedup.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_no_link_is_lost_among_barely_similar_variants(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "OUTSIDE", 3)
+    monkeypatch.setattr(near_dedup, "MEMBERS", 7)
+    base, pick, texts = words(200, 11).split(), random.Random(12), []
+    for i in range(160):
+        edits = set(pick.sample(range(200), 4))
+        texts.append(" ".join(f"new{i}" if k in edits else w for k, w in enumerate(base)))
+    expected = linked_groups(texts)
+    assert 10 < sum(kept for _, _, kept in expected.values()) < 150
+    rows = near_dedup.near_duplicates(docs_of(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == expected
+
+
 def test_packed_ids_read_one_by_one():
     ids = np.random.default_rng(1).choice([0, 3, 255, 256, 49_407, 2**24, 2**32 - 1], 3_000).astype(np.uint32)
     codes, more, ranks = token_store.pack(ids)
