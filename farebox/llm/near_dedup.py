@@ -5,7 +5,7 @@ each makes a table key, so a few hashes serve many tables. Documents that share
 candidates; a link needs the real overlap of their full shingle sets.
 
 Copies with equal sets are one class from the start. Each bucket first compares its members with
-one of them, which joins nearly all members of large groups. Those still outside the bucket's
+one of them, and then with another, which joins nearly all members of large groups. Those still outside the bucket's
 largest group are then compared with every member of another group, in blocks of bounded size, by
 bitmaps that bound the overlap from above. Only pairs within that bound are written, and their
 full sets decide. So no link between members of a bucket is lost, and no task holds a whole bucket.
@@ -31,8 +31,9 @@ SHINGLE, SIMILAR = 5, 75
 #: Minhashes in each of the two collections. A pair at the least similarity meets in none of the
 #: HASHES ** 2 tables with a chance of 2 * 0.25 ** HASHES, 3 in 100,000.
 HASHES = 8
-#: Documents outside the largest group of a bucket, and members of it, that are compared at once.
-OUTSIDE, MEMBERS = 256, 2048
+#: Members on each side of a block that is compared at once. Sides of equal size copy the fewest
+#: rows for the memory of a block.
+SIDE = 1_152
 #: Bits of the bitmap that holds, for each slot, whether a set has an odd number of shingles in it.
 BITS = 4096
 
@@ -148,7 +149,7 @@ def _unjoined_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     # Two members were compared already.
     placed = members.join(buckets.where("n > 2 and most < n"), "key").withColumn("outside", F.col("component") != F.col("main"))
     parts = lambda n, size: F.ceil(n / size).cast("int")
-    outer, inner = parts(F.col("n") - F.col("most"), OUTSIDE), parts(F.col("n"), MEMBERS)
+    outer, inner = parts(F.col("n") - F.col("most"), SIDE), parts(F.col("n"), SIDE)
     every, own = lambda n: F.sequence(F.lit(0), n - 1), lambda n: F.array(F.pmod(F.xxhash64("id"), n).cast("int"))
     dealt = lambda rows, first, second: rows.withColumn("first", F.explode(first)).withColumn("second", F.explode(second))
     blocks = dealt(placed.where("outside"), own(outer), every(inner)).unionByName(
@@ -182,12 +183,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     full.select("id", "n_shingles", "shingles").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    # The same few documents are compared with in most tables, so that few different pairs arise.
-    hubs = members.groupBy("key").agg(F.min_by("id", F.struct(F.xxhash64("id"), "id")).alias("hub"))
-    pairs = members.join(hubs, "key").where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    _similar(pairs, sets).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    placed = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # First, most tables share the documents to compare with, so that few different pairs arise. Then
+    # each bucket has its own, which joins most of those that the first ones are too unlike.
+    placed, links = members.withColumn("component", F.col("id")), None
+    for turn, order in enumerate([F.xxhash64("id"), F.xxhash64("id", "key")]):
+        hubs = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.struct(order, "id")).alias("hub"))
+        pairs = placed.join(hubs, "key").where("component != hub.component").select(
+            F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+        _similar(pairs, sets).write.parquet(f"{folder}/links-{turn}")
+        found = spark.read.parquet(f"{folder}/links-{turn}")
+        links = found if links is None else links.unionByName(found)
+        placed = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     _similar(_unjoined_pairs(placed, sets), sets).write.parquet(f"{folder}/late-links")
     groups = components(links.unionByName(spark.read.parquet(f"{folder}/late-links")))
 

@@ -107,8 +107,7 @@ def test_near_duplicates_equal_an_exact_join(spark):
 
 
 def test_no_link_is_lost_among_barely_similar_variants(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "OUTSIDE", 3)
-    monkeypatch.setattr(near_dedup, "MEMBERS", 7)
+    monkeypatch.setattr(near_dedup, "SIDE", 5)
     base, pick, texts = words(200, 11).split(), random.Random(12), []
     for i in range(160):
         edits = set(pick.sample(range(200), 4))
