@@ -117,7 +117,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     part = (hashes >> np.uint64(20)) % np.uint64(n)
                     for p in np.unique(part).tolist():
                         at = np.flatnonzero(part == p)
-                        rows.append((anchor ^ p * 0x1E3779B97F4A7C15 % 2**63, doc, start, at.astype(np.uint16).tobytes(), hashes[at].tobytes()))
+                        rows.append((anchor ^ p * 0x1E3779B97F4A7C15 % 2**63, doc, start, at.astype(np.uint32).tobytes(), hashes[at].tobytes()))
         columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                                          names=["key", "id", "start", "at", "hashes"])
@@ -136,7 +136,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, doc, start, at, packed in rows:
             n = len(packed) // 8
             if len(hit := np.flatnonzero(twice[offset:offset + n])):
-                places = (np.frombuffer(at, np.uint16)[hit] if at else hit) + start
+                places = (np.frombuffer(at, np.uint32)[hit].astype(np.int64) if at else hit) + start
                 gaps = np.flatnonzero(np.diff(places) > SPAN)
                 firsts, lasts = places[np.append(0, gaps + 1)], places[np.append(gaps, len(places) - 1)]
                 found += [(doc, int(a), int(b) + SPAN) for a, b in zip(firsts, lasts)]

@@ -157,9 +157,8 @@ def test_token_store_reads_back_every_document(spark, tmp_path, tokenizer_folder
     assert [tuple(r) for r in token_store.read_tokens(spark, str(tmp_path / "store")).orderBy("doc_id").collect()] == expected
 
 
-def test_repeated_passages_equal_a_plain_search(spark):
-    shared, exact = words(90, 5), words(66, 6) + " xyz"
-    texts = [words(40, 7) + shared + words(40, 8), "é" + shared + "é", exact, "q" + exact + "r", words(100, 9), words(100, 9), "ab" * 400, "short", "", None]
+def repeated_bytes(texts):
+    """Length, bytes removed and ranges removed of each text, from all strings of 400 bytes."""
     data, seen = [(t or "").encode() for t in texts], {}
     for d in data:
         for i in range(len(d) - 399):
@@ -171,8 +170,22 @@ def test_repeated_passages_equal_a_plain_search(spark):
             if seen[d[i:i + 400]] > 1:
                 gone[i:i + 400] = True
         expected[doc] = (len(d), int(gone.sum()), int((gone[:-1] & ~np.append(False, gone[:-2])).sum()) if d else 0)
+    return expected
+
+
+def test_repeated_passages_equal_a_plain_search(spark):
+    shared, exact = words(90, 5), words(66, 6) + " xyz"
+    texts = [words(40, 7) + shared + words(40, 8), "é" + shared + "é", exact, "q" + exact + "r", words(100, 9), words(100, 9), "ab" * 400, "short", "", None]
+    rows = repeated_text.remove_repeated(docs_of(spark, texts)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in rows} == repeated_bytes(texts)
+
+
+@pytest.mark.parametrize("texts", [[words(12_000, 20) + words(90, 21) + words(40, 22), words(90, 21)], [words(50, 23) + "ab" * 35_000, "short"]],
+                         ids=["late passage", "long period"])
+def test_common_passages_are_found_far_into_long_texts(spark, monkeypatch, texts):
+    monkeypatch.setattr(repeated_text, "GROUP", 1)
     rows = repeated_text.remove_repeated(docs_of(spark, texts)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in rows} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in rows} == repeated_bytes(texts)
 
 
 def test_nearest_vectors_reach_most_true_neighbours(spark):
