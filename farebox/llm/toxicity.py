@@ -2,8 +2,8 @@
 
 Writers hide words by look-alike signs (``1d10t``), separators (``i-d-i-o-t``, ``i d i o t``)
 and repetition (``idiooot``). That is a noisy channel: each sign of a written word may stand for
-several letters or for none. The likeliest spelling under a character model of the corpus is
-found by the Viterbi method, and the restored words are looked up in a learnt word list.
+several letters or for none. The likeliest spelling under a model of the letter sequences of the
+corpus is found by the Viterbi method, and the restored words are looked up in a learnt word list.
 """
 
 from __future__ import annotations
@@ -39,7 +39,11 @@ SEPARATORS = ".-_*~'`,:;/\\|^="
 #: Log probability of a look-alike, of a separator put in, and of a letter repeated.
 LOOK_ALIKE, SEPARATOR, REPEAT = -1.5, -1.0, -2.5
 
+#: Letters in a counted sequence, and how many sightings its shorter ending is worth.
+ORDER, SHORTER = 5, 4.0
+
 _STATES = 27  # 0 is the border of a word, then a to z
+_CONTEXTS = _STATES**(ORDER - 1)
 _SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _TRIM = re.compile(r"^[^a-z0-9@$]+|[^a-z0-9]+$")
 _ENDS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
@@ -81,68 +85,118 @@ def forms(written: str, restored: str) -> set[str]:
     return {w[:n] + "-" for w in words for n in STEMS if len(w) >= n} | words - {""}
 
 
-def restore(words: list[str], model: np.ndarray) -> list[str]:
-    """The likeliest spelling of each folded word. ``model`` holds log P(next letter | letter)."""
+class LetterModel:
+    """Log probability of a letter after those before it, from counts of ORDER letters in a row.
+
+    Each length of sequence is smoothed by the next shorter one. Lengths below ORDER have a full
+    table; of the longest, only the sequences that occur are held.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray) -> None:
+        chance = np.full(_STATES, 1 / _STATES)
+        for length in range(1, ORDER):
+            seen = np.bincount(codes % _STATES**length, counts, _STATES**length).reshape((_STATES,) * length)
+            if length > 1:
+                seen[0, 0] = 0  # two borders in a row: what came before is not known
+            chance = (seen + SHORTER * chance) / (seen.sum(axis=-1, keepdims=True) + SHORTER)
+        self.short = np.log(chance).ravel()
+        known = codes // _STATES**(ORDER - 2) > 0
+        order = codes[known].argsort()
+        self.codes, counts = codes[known][order], counts[known][order]
+        self.contexts, place = np.unique(self.codes // _STATES, return_inverse=True)
+        total = np.bincount(place, counts, len(self.contexts)) + SHORTER
+        self.chances = np.log((counts + SHORTER * chance.ravel()[self.codes % _CONTEXTS]) / total[place]).astype(np.float32)
+        self.rest = np.log(SHORTER / total).astype(np.float32)
+
+    def after(self, context: np.ndarray, letter: np.ndarray | int) -> np.ndarray:
+        """``context`` holds the last ORDER - 1 letters as one number in base 27."""
+        code = context * _STATES + letter
+        said = self.short[code % _CONTEXTS]
+        if len(self.codes):
+            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+            said = said + np.where(self.contexts[at] == context, self.rest[at], 0)
+            at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            said = np.where(self.codes[at] == code, self.chances[at], said)
+        return said
+
+
+def _decode(signs: np.ndarray, model: LetterModel) -> np.ndarray:
+    """Likeliest letter for each sign of each row, -1 for none. Zeros fill up the rows.
+
+    All letter contexts that a row can have reached are followed, each by its best path.
+    """
+    row, context, score = np.arange(len(signs)), np.zeros(len(signs), np.int64), np.zeros(len(signs))
+    steps = []
+    for t in range(signs.shape[1]):
+        sign = signs[row, t]
+        skip = np.where(sign == 0, 0.0, NOTHING[sign])
+        if t:
+            skip = np.where((sign == signs[row, t - 1]) & (sign > 0), np.maximum(skip, REPEAT), skip)
+        silent = np.flatnonzero(skip > -np.inf)
+        source, choice = np.nonzero(LETTERS[sign] > -np.inf)
+        said = score[source] + LETTERS[sign[source], choice] + model.after(context[source], choice)
+        came = np.concatenate([silent, source])
+        letter = np.concatenate([np.full(len(silent), -1), choice])
+        score = np.concatenate([score[silent] + skip[silent], said])
+        context = np.concatenate([context[silent], (context[source] * _STATES + choice) % _CONTEXTS])
+        place = row[came] * _CONTEXTS + context
+        order = np.lexsort((-score, place))
+        best = order[np.append(True, np.diff(place[order]) > 0)]
+        row, context, score = row[came[best]], context[best], score[best]
+        steps.append((came[best].astype(np.int32), letter[best].astype(np.int8)))
+    order = np.lexsort((-(score + model.after(context, 0)), row))
+    at = order[np.append(True, np.diff(row[order]) > 0)]
+    out = np.full(signs.shape, -1, np.int8)
+    for t in range(signs.shape[1] - 1, -1, -1):
+        came, letter = steps[t]
+        out[:, t], at = letter[at], came[at]
+    return out
+
+
+def restore(words: list[str], model: LetterModel) -> list[str]:
+    """The likeliest spelling of each folded word."""
     restored = list(words)
     todo = sorted((i for i, w in enumerate(words) if w and not _PLAIN.fullmatch(w)), key=lambda i: len(words[i]))
     while todo:
         # A block holds at most so many signs, so that one endless word is handled alone.
         size = max(1, min(len(todo), 4096, 400_000 // max(1, len(words[todo[min(len(todo), 4096) - 1]]))))
         block, todo = todo[:size], todo[size:]
-        longest = len(words[block[-1]])
-        signs = np.zeros((len(block), longest), np.int64)
+        signs = np.zeros((len(block), len(words[block[-1]])), np.int64)
         for row, i in enumerate(block):
             code = np.frombuffer(words[i].encode("ascii", "replace"), np.uint8)
             signs[row, :len(code)] = code
-        best = np.full((len(block), _STATES), -np.inf)
-        best[:, 0] = 0
-        came = np.zeros((longest, len(block), _STATES), np.int8)
-        for t in range(longest):
-            sign = signs[:, t]
-            step = best[:, :, None] + model[None]
-            source = step.argmax(axis=1)
-            said = np.take_along_axis(step, source[:, None], axis=1)[:, 0] + LETTERS[sign]
-            skip = NOTHING[sign]
-            if t:
-                skip = np.where((sign == signs[:, t - 1]) & (sign > 0), np.maximum(skip, REPEAT), skip)
-            silent = best + np.where(sign == 0, 0.0, skip)[:, None]
-            came[t] = np.where(silent >= said, -1, source)
-            best = np.maximum(silent, said)
-        state, rows, out = (best + model[:, 0]).argmax(axis=1), np.arange(len(block)), np.zeros((longest, len(block)), np.int8)
-        for t in range(longest - 1, -1, -1):
-            back = came[t, rows, state]
-            out[t] = np.where(back >= 0, state, 0)
-            state = np.where(back >= 0, back, state)
-        for row, i in enumerate(block):
-            letters = out[:, row]
+        for i, letters in zip(block, _decode(signs, model)):
             restored[i] = (letters[letters > 0] + 96).astype(np.uint8).tobytes().decode()
     return restored
 
 
-def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Log P(next letter | letter) from the words of all documents, borders included."""
+def letter_model(docs: DataFrame, text: str = "text") -> LetterModel:
+    """Count the letter sequences of all documents, with one border between words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, state = np.zeros(_STATES**2, np.int64), np.zeros(256, np.int16)
-        state[97:123] = state[65:91] = np.arange(1, 27)
+        state = np.zeros(256, np.int32)
+        state[97:123] = state[65:91] = np.arange(1, _STATES)
         for batch in pieces(batches, text):
-            seen = state[np.concatenate([[32], utf8(batch.column(text))[0], [32]])]
-            total += np.bincount(seen[:-1] * _STATES + seen[1:], minlength=_STATES**2)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(np.arange(_STATES**2), pa.int32()), "n": pa.array(total)})
+            data, ends = utf8(batch.column(text))
+            # 255 is no byte of UTF-8. It parts the documents, so that no sequence spans two.
+            data = np.concatenate([np.insert(data, np.repeat(ends[:-1], ORDER), 255), np.full(1, 255, np.uint8)])
+            seen = state[data]
+            seen = seen[np.append(True, (seen[1:] > 0) | (seen[:-1] > 0) | (data[1:] == 255))]
+            code = np.zeros(len(seen) - ORDER + 1, np.int32)
+            for i in range(ORDER):
+                code = code * _STATES + seen[i:len(seen) - ORDER + 1 + i]
+            codes, counts = np.unique(code[code % _STATES**2 > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(counts, pa.int64())], names=["code", "n"])
 
-    counts = np.full(_STATES**2, 0.5)
-    for row in docs.select(text).mapInArrow(count, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        counts[row["pair"]] += row["n"]
-    counts = counts.reshape(_STATES, _STATES)
-    counts[0, 0] = 0.5
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    found = docs.select(text).mapInArrow(count, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    return LetterModel(found["code"].to_numpy().astype(np.int64), found["n"].to_numpy())
 
 
 @dataclass
 class ToxicityModel:
     """Letter model, weights of telling words, and the calibration of their sum to a score."""
 
-    letters: np.ndarray
+    letters: LetterModel
     words: dict[str, float]
     slope: float = 1.0
     offset: float = 0.0
@@ -164,7 +218,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.minimum(weights, 20) + self.offset, -30, 30)))
 
 
-def fit(texts: list[str], labels: list[int], letters: np.ndarray) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], letters: LetterModel) -> ToxicityModel:
     """Learn telling words and word beginnings from labelled documents (1 toxic, 0 not).
 
     They are taken one at a time: the one found in most toxic documents not yet explained, if

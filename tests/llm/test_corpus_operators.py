@@ -232,3 +232,8 @@ def test_disguised_words_are_restored_and_scored(spark):
     model = toxicity.fit(clean + toxic, [0] * 80 + [1] * 80, letters)
     scored = toxicity.score_toxicity(docs_of(spark, ["a cl0wn here", "c l o w n", words(20, 999), "", None]), model).orderBy("doc_id")
     assert [r.score >= toxicity.TOXIC_FROM for r in scored.collect()] == [True, True, False, False, False]
+
+
+def test_a_sign_is_read_by_more_than_the_letters_beside_it(spark):
+    letters = toxicity.letter_model(docs_of(spark, ["stone " * 20 + "atine " * 30 + "bread", "", None]))
+    assert toxicity.restore(["st*ne", "at*ne", "br#ad"], letters) == ["stone", "atine", "bread"]
