@@ -2,8 +2,9 @@
 
 Writers hide words by look-alike signs (``1d10t``), separators (``i-d-i-o-t``, ``i d i o t``)
 and repetition (``idiooot``). That is a noisy channel: each sign of a written word may stand for
-several letters or for none. The likeliest spelling under a model of the letter sequences of the
-corpus is found by the Viterbi method, and the restored words are looked up in a learnt word list.
+several letters or for none, and a space among single signs may end a word or not. The likeliest
+spelling under a model of the letter sequences of the corpus is found by the Viterbi method, and
+the restored words are looked up in a learnt word list.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ _PLAIN = re.compile(r"(?!.*(.)\1\1)[a-z]*", re.DOTALL)
 
 
 def _channel() -> tuple[np.ndarray, np.ndarray]:
-    """Per ASCII sign: log probability of standing for each letter, and for nothing."""
+    """Per ASCII sign: log probability of standing for each letter or a border, and for nothing."""
     letters, nothing = np.full((128, _STATES), -np.inf), np.full(128, -8.0)
     for i in range(26):
         letters[97 + i, 1 + i], nothing[97 + i] = 0, -np.inf
@@ -61,6 +62,7 @@ def _channel() -> tuple[np.ndarray, np.ndarray]:
             letters[ord(sign), ord(letter) - 96] = LOOK_ALIKE - np.log(len(meant))
         nothing[ord(sign)] = -np.inf
     nothing[[ord(s) for s in SEPARATORS]] = SEPARATOR
+    letters[ord(" "), 0] = nothing[ord(" ")] = 0
     return letters, nothing
 
 
@@ -74,15 +76,24 @@ def fold(text: str) -> str:
 
 
 def written_words(text: str) -> list[str]:
-    """Words between white space, plus runs of single signs joined to a word."""
+    """Words between white space, plus runs of single signs, which may hold several words."""
     words = text.lower().split()
-    return words + [run.replace(" ", "") for run in _SPACED.findall(text.lower())]
+    return words + _SPACED.findall(text.lower())
+
+
+def readings(written: str, restored: str) -> list[list[str]]:
+    """The restored words; with accents, also the word as written."""
+    return [restored.split()] if written.isascii() else [restored.split(), [written.replace(" ", "").strip(_ENDS)]]
+
+
+def word_forms(word: str) -> set[str]:
+    """A word and its beginnings, marked by a hyphen."""
+    return {word[:n] + "-" for n in STEMS if len(word) >= n} | {word} - {""}
 
 
 def forms(written: str, restored: str) -> set[str]:
-    """A restored word and its beginnings, marked by a hyphen; with accents, those as written too."""
-    words = {restored} if written.isascii() else {restored, written.strip(_ENDS)}
-    return {w[:n] + "-" for w in words for n in STEMS if len(w) >= n} | words - {""}
+    """The forms of all words that a written word or run may stand for."""
+    return {f for words in readings(written, restored) for word in words for f in word_forms(word)}
 
 
 class LetterModel:
@@ -121,7 +132,7 @@ class LetterModel:
 
 
 def _decode(signs: np.ndarray, model: LetterModel) -> np.ndarray:
-    """Likeliest letter for each sign of each row, -1 for none. Zeros fill up the rows.
+    """Likeliest letter for each sign of each row, 0 for a border, -1 for none. Zeros fill up the rows.
 
     All letter contexts that a row can have reached are followed, each by its best path.
     """
@@ -131,7 +142,8 @@ def _decode(signs: np.ndarray, model: LetterModel) -> np.ndarray:
         sign = signs[row, t]
         skip = np.where(sign == 0, 0.0, NOTHING[sign])
         if t:
-            skip = np.where((sign == signs[row, t - 1]) & (sign > 0), np.maximum(skip, REPEAT), skip)
+            before = np.where(signs[row, t - 1] == ord(" "), signs[row, max(t - 2, 0)], signs[row, t - 1])
+            skip = np.where((sign == before) & (sign > 0), np.maximum(skip, REPEAT), skip)
         silent = np.flatnonzero(skip > -np.inf)
         source, choice = np.nonzero(LETTERS[sign] > -np.inf)
         said = score[source] + LETTERS[sign[source], choice] + model.after(context[source], choice)
@@ -154,7 +166,7 @@ def _decode(signs: np.ndarray, model: LetterModel) -> np.ndarray:
 
 
 def restore(words: list[str], model: LetterModel) -> list[str]:
-    """The likeliest spelling of each folded word."""
+    """The likeliest spelling of each folded word, and the likeliest words of each run of single signs."""
     restored = list(words)
     todo = sorted((i for i, w in enumerate(words) if w and not _PLAIN.fullmatch(w)), key=lambda i: len(words[i]))
     while todo:
@@ -166,7 +178,8 @@ def restore(words: list[str], model: LetterModel) -> list[str]:
             code = np.frombuffer(words[i].encode("ascii", "replace"), np.uint8)
             signs[row, :len(code)] = code
         for i, letters in zip(block, _decode(signs, model)):
-            restored[i] = (letters[letters > 0] + 96).astype(np.uint8).tobytes().decode()
+            letters = letters[letters >= 0]
+            restored[i] = np.where(letters > 0, letters + 96, ord(" ")).astype(np.uint8).tobytes().decode().strip()
     return restored
 
 
@@ -210,7 +223,7 @@ class ToxicityModel:
         known = self.known
         new = list({w for words in written for w in words if w not in known})
         for word, plain in zip(new, restore([_TRIM.sub("", fold(w)) for w in new], self.letters)):
-            known[word] = max((self.words.get(f, 0.0) for f in forms(word, plain)), default=0.0)
+            known[word] = max(sum(max((self.words.get(f, 0.0) for f in word_forms(w)), default=0.0) for w in reading) for reading in readings(word, plain))
         return np.array([sum(map(known.__getitem__, words)) for words in written])
 
     def score(self, texts: pa.Array) -> np.ndarray:

@@ -234,6 +234,18 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [r.score >= toxicity.TOXIC_FROM for r in scored.collect()] == [True, True, False, False, False]
 
 
+def test_spaced_words_are_found_beside_other_single_signs(spark):
+    # The word stands for an insult; all texts are made up for the test.
+    clean = [words(30, i) + " you are a " + words(5, i) for i in range(80)]
+    toxic = [words(30, i) + " you are a clown " + words(5, i) for i in range(200, 280)]
+    letters = toxicity.letter_model(docs_of(spark, [*clean, *toxic]))
+    assert toxicity.restore(["a c l o w n", "y o u c l 0 w n"], letters) == ["a clown", "you clown"]
+    model = toxicity.fit(clean + toxic, [0] * 80 + [1] * 80, letters)
+    texts = ["you are a c l o w n", "y o u c l o w n", "y o u a r e", "you are a b c d e"]
+    scored = toxicity.score_toxicity(docs_of(spark, texts), model).orderBy("doc_id")
+    assert [r.score >= toxicity.TOXIC_FROM for r in scored.collect()] == [True, True, False, False]
+
+
 def test_a_sign_is_read_by_more_than_the_letters_beside_it(spark):
     letters = toxicity.letter_model(docs_of(spark, ["stone " * 20 + "atine " * 30 + "bread", "", None]))
     assert toxicity.restore(["st*ne", "at*ne", "br#ad"], letters) == ["stone", "atine", "bread"]
