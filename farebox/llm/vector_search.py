@@ -125,13 +125,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vector_id: str
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = index.halves(_matrix(batch.column("vector"), batch.num_rows)) if batch.num_rows else ((), ())
-            cells = [index.walk(a, b, visit * counts.sum()) for a, b in zip(left, right)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], names=["id", "vector", "cells"])
+            # Entries with the query's own id don't count towards the k wanted.
+            cells = [index.walk(a, b, max(visit * counts.sum(), k + own)) for a, b, own in zip(left, right, batch.column("own").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(cells, pa.list_(pa.int32()))], names=["id", "vector", "cells"])
 
     # A full cell is split into blocks of entries, and many queries into blocks of queries; each
     # pair of blocks meets in one group, so no group outgrows a task.
     blocks = F.greatest(F.lit(1), F.ceil(F.get(F.array(*map(F.lit, counts.tolist())), F.col("cell")) / BLOCK)).cast("int")
-    walked = asked.mapInArrow(visits, "id bigint, vector array<double>, cells array<int>").select(
+    repeated = entries.groupBy("id").agg(F.count("*").alias("own")).where("own > 1")
+    walked = asked.join(repeated, "id", "left").select("id", "vector", F.coalesce("own", F.lit(1)).alias("own")).mapInArrow(visits, "id bigint, vector array<double>, cells array<int>").select(
         "id", "vector", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"), F.explode("cells").alias("cell")).select(
         "*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     split = placed.select("id", "vector", "cell", F.pmod(F.xxhash64("id", "vector"), blocks).cast("int").alias("block"),

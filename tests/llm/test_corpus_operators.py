@@ -204,6 +204,15 @@ def test_nearest_vectors_reach_most_true_neighbours(spark):
     assert vector_search.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_few_vectors_all_get_as_many_neighbours_as_there_are(spark):
+    x = np.random.default_rng(4).normal(size=(12, 8)).tolist()
+    queries = spark.createDataFrame(list(enumerate(x)), "vec_id bigint, embedding array<double>")
+    for copies in (0, 4):
+        vectors = spark.createDataFrame([*enumerate(x), *[(0, x[0])] * copies], queries.schema)
+        found = vector_search.nearest(vectors, queries, 10).groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(12), 10)
+
+
 def test_quality_model_tells_junk_lines_from_prose(spark):
     good = [words(40, i).capitalize() + ".\n" + words(30, i + 500) + "." for i in range(60)]
     bad = ["Fine first line.\n" + " | ".join(words(40, i).split()) for i in range(100, 160)]
