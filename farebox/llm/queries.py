@@ -12,6 +12,8 @@ from farebox.llm import (
     pii,
     quality,
     repeated_text,
+    resampling,
+    sharding,
     token_store,
     toxicity,
     url_filter,
@@ -106,3 +108,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, with a digest of the bytes that are left."""
     return repeated_text.remove_repeated(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.when(F.col("kept").isNull(), F.col("sha256")).otherwise(F.sha2("kept", 256)).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The one of 16 shards that every document belongs to and its place in it; counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(docs, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like the benchmark, and the rank of the twentieth part drawn by that."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
