@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 #: Slices in which the rows of a source, and then all rows, are numbered. Only one count per slice
 #: meets in a task.
 SLICE_BITS = 10
+GOLDEN = (5**0.5 - 1) / 2
 
 
 def _numbered(rows: DataFrame, group: list[str], slice_of: Column, order: list[str], name: str) -> DataFrame:
@@ -39,10 +40,11 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", source:
     hashed = [f.name for f in kept if isinstance(f.dataType, T.AtomicType)]
     rows = docs.select(F.struct(*[f.name for f in kept]).alias("row"), F.xxhash64(source).alias("source"),
                        F.xxhash64(F.lit(seed), doc_id, *hashed).alias("turn"))
-    total, sizes = rows.count(), rows.groupBy("source").agg(F.count("*").alias("size"))
-    ranked = _numbered(rows, ["source"], F.shiftright("turn", 64 - SLICE_BITS), ["turn"], "rank")
-    # Each source starts at an offset of its own; else all small ones would meet in the middle.
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**30)) / 2**30
+    total, top_bits = rows.count(), lambda hashed: F.shiftright(hashed, 64 - SLICE_BITS)
+    sizes = _numbered(rows.groupBy("source").agg(F.count("*").alias("size")), [], top_bits("source"), ["source"], "number")
+    ranked = _numbered(rows, ["source"], top_bits("turn"), ["turn"], "rank")
+    # Multiples of the golden ratio give each source an offset of its own, so that small ones spread evenly too.
+    offset = F.pmod(F.col("number") * GOLDEN, F.lit(1.0))
     line = ranked.join(sizes, "source").withColumn("place", (F.col("rank") + offset) / F.col("size"))
     ordered = _numbered(line, [], F.floor(F.col("place") * 2**SLICE_BITS), ["place", "source", "rank"], "at")
     shard = F.expr(f"at * {int(shards)} div {max(total, 1)}")
