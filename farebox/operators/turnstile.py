@@ -59,7 +59,8 @@ def station_name_map(raw: DataFrame, aliases: DataFrame | None = None) -> DataFr
                 .select("station", F.coalesce("_alias", "_norm").alias("station_name")))
 
 
-def _audit_priority() -> F.Column:
+def audit_priority() -> F.Column:
+    """Place of the row's reading type in READING_TYPE_PRIORITY; other types come last."""
     known = F.array(*[F.lit(t) for t in READING_TYPE_PRIORITY])
     pos = F.coalesce(F.array_position(known, F.col("reading_type")), F.lit(0))
     return F.when(pos == 0, F.lit(len(READING_TYPE_PRIORITY) + 1)).otherwise(pos)
@@ -83,7 +84,7 @@ def preferred_readings(readings: DataFrame) -> DataFrame:
                       .where(F.col("reading_ts").isNotNull())
                       .withColumn("_day", F.col("reading_ts").cast("date")))
     order = Window.partitionBy(*DEVICE, "_day").orderBy(
-        "reading_ts", _audit_priority(), F.asc_nulls_last("entries"), F.asc_nulls_last("exits"),
+        "reading_ts", audit_priority(), F.asc_nulls_last("entries"), F.asc_nulls_last("exits"),
         F.asc_nulls_first("reading_type"))
     first_of_time = F.lag("reading_ts").over(order)
     return (parsed.withColumn("_prev_time", first_of_time)
@@ -194,6 +195,19 @@ def extend_stations_dim(existing: DataFrame, name_map: DataFrame) -> DataFrame:
                       .alias("id"), "station_name")
 
 
+def number_devices(devices: DataFrame) -> DataFrame:
+    """Add ids 1, 2, 3 ... in byte order of (control_area, unit, scp) to one row per device.
+
+    Devices are numbered within their booth; only one count per booth meets in one task.
+    """
+    areas = devices.groupBy("control_area").agg(F.count(F.lit(1)).alias("_n"))
+    before = areas.select("control_area", (F.sum("_n").over(Window.orderBy("control_area"))
+                                           - F.col("_n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("control_area").orderBy("unit", "scp"))
+    return devices.join(before, "control_area").withColumn(
+        "id", (F.col("_before") + within).cast("long")).drop("_before")
+
+
 def turnstiles_dim(with_ts: DataFrame, name_map: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per device linked to the station of its latest reading with a station.
 
@@ -208,13 +222,7 @@ def turnstiles_dim(with_ts: DataFrame, name_map: DataFrame, stations: DataFrame)
     device_station = (latest.withColumn("_r", F.row_number().over(pick)).where("_r = 1")
                             .join(stations, "station_name")
                             .select(*DEVICE, F.col("id").alias("station_id")))
-    # Devices are numbered within their booth; only one count per booth meets in one task.
-    areas = device_station.groupBy("control_area").agg(F.count(F.lit(1)).alias("_n"))
-    before = areas.select("control_area", (F.sum("_n").over(Window.orderBy("control_area"))
-                                           - F.col("_n")).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("control_area").orderBy("unit", "scp"))
-    return device_station.join(before, "control_area").select(
-        (F.col("_before") + within).cast("long").alias("id"), *DEVICE, "station_id")
+    return number_devices(device_station).select("id", *DEVICE, "station_id")
 
 
 def check_turnstile_stations(turnstiles: DataFrame, stations: DataFrame) -> None:

@@ -2,7 +2,8 @@
 
 Each ``sql/<job>.sql`` file states in plain SQL what one job returns, over views named
 after the input tables. A first line ``-- blocks: a, b`` names shared building blocks
-from ``sql/blocks/``; they are prepended as common table expressions in that order.
+from ``sql/blocks/``; they are prepended as common table expressions in that order, or put
+wherever the statement says ``$blocks``.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ def reference_sql(name: str, sql_dir: Path | str = SQL_DIR) -> str:
     ctes = ",\n".join(
         f"{b} AS (\n{_strip_comments((SQL_DIR / 'blocks' / f'{b}.sql').read_text()).strip()}\n)"
         for b in blocks)
+    if "$blocks" in body:
+        return body.replace("$blocks", ctes)
     if body[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
