@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.plans.hourly_run import HourlyRun
 from farebox.session import work_area
 from farebox.sources import api
 from farebox.sources.tables import read_table
@@ -28,38 +30,21 @@ def collect_hourly_pages(spark: SparkSession, folder: str) -> DataFrame:
                              f"{out}/manifest")
 
 
-def resume_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """Which wanted pages are saved already, and how many rows each holds."""
-    return api.resume_plan(read_table(spark, folder, "api_pages"),
-                           read_table(spark, folder, "hourly_raw"))
-
+def finish_resumed_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the pages that ``hourly_raw`` lacks and report every wanted page with a running total."""
+    out = work_area(spark, "resumed")
+    return api.finish_collection(read_table(spark, folder, "api_pages"), read_table(spark, folder, "hourly_raw"),
+                                 f"{out}/raw", f"{out}/manifest")
 
-def api_live_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch hourly records through the endpoint data source, one partition per time slice.
 
-    The folder's recorded responses stand in for the live endpoint: each request the
-    reader makes gets the next recorded attempt for that slice and offset, so failures,
-    retries and the end of each slice play out as they did. Against the live endpoint,
-    use ``transport=http`` with ``url`` and ``token_env`` instead.
-    """
-    import json
-
-    from pyspark.sql import functions as F
+def resume_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish the collection, then tell which wanted pages were saved before and how many rows each holds."""
+    saved = F.col("state") == "saved"
+    return finish_resumed_collection(spark, folder).select("page", saved.alias("saved"), F.when(saved, F.col("rows")).alias("saved_rows"))
 
-    from farebox.sources.api_source import HourlyEndpointSource
-    from farebox.sources.tables import table_path
 
-    responses = read_table(spark, folder, "api_pages")
-    slices = (responses.groupBy("page").agg(F.min("slice_start").alias("s"),
-                                           F.max("slice_end").alias("e"),
-                                           F.max("page_limit").alias("limit"))
-                       .orderBy("s").collect())
-    spec = [[r["page"], r["s"].isoformat(), r["e"].isoformat()] for r in slices]
-    limit = max((r["limit"] for r in slices), default=100)
-    spark.dataSource.register(HourlyEndpointSource)
-    return (spark.read.format(HourlyEndpointSource.name())
-                 .option("slices", json.dumps(spec))
-                 .option("transport", f"recorded:{table_path(folder, 'api_pages')}")
-                 .option("page_limit", str(limit))
-                 .option("pause_seconds", "0").option("backoff_seconds", "0")
-                 .load())
+def full_hourly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch missing pages, clean all of them and load the rows; return the loaded table without ids."""
+    run = HourlyRun(spark, work_area(spark, "hourly-run"))
+    run.finish(read_table(spark, folder, "api_pages"), read_table(spark, folder, "hourly_raw"))
+    return run.table().drop("id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,17 +29,36 @@ class CollectionError(RuntimeError):
     """Raised when a page and offset has no successful response; no page is marked done."""
 
 
+# One string (or none) and the number that may follow it, so that digits in strings are never met.
+_STRING_THEN_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+")?+)(-?[0-9][0-9.eE+-]*+)?+'
+# Private-use characters that mark numbers while a body is parsed.
+_EDGE, _NUMBER = "\ue001", "\ue000"
+
+
+def parse_records(body: F.Column | str = "body") -> F.Column:
+    """The records of a JSON array of objects, with every number as the text it has in the body.
+
+    Spark would write 12.50 as 12.5 and 1e2 as 100.0. Numbers are therefore marked and quoted
+    before the parse, and the marks and quotes are taken off the fields again.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    edged = F.regexp_replace(b, _STRING_THEN_NUMBER, f"$1{_EDGE}$2{_EDGE}")
+    quoted = F.regexp_replace(F.replace(edged, F.lit(_EDGE * 2), F.lit("")), f"{_EDGE}([^{_EDGE}]+){_EDGE}", f'"{_NUMBER}$1"')
+    plain = lambda field: F.regexp_replace(field, f'"?{_NUMBER}([0-9.eE+-]++)"?', "$1")
+    return F.transform(F.from_json(quoted, RECORD_SCHEMA),
+                       lambda r: F.struct(*[plain(r[c]).alias(c) for c in RAW_TEXT_COLUMNS]))
+
+
 def body_is_record_array(body: F.Column | str = "body") -> F.Column:
-    """True when the body is complete JSON holding an array of objects (or an empty array).
+    """True when the body is complete JSON holding an array of nothing but objects.
 
-    Truncated text, HTML, error objects and arrays of non-objects are false; the test is a
-    strict parse to a variant, so a malformed body can never be half-read.
+    Truncated text, HTML, error objects and arrays with a null or any other value are false; the
+    test is a strict parse to a variant, so a malformed body can never be half-read.
     """
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
-    shape = F.schema_of_variant(v)
-    return F.coalesce(v.isNotNull() & (shape.startswith("ARRAY<OBJECT") | (shape == "ARRAY<VOID>")),
-                      F.lit(False))
+    elements = F.try_variant_get(F.try_parse_json(b), "$", "array<variant>")
+    is_object = lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.forall(elements, is_object), F.lit(False))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -60,7 +79,7 @@ def json_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = classify_responses(responses.where(F.col("http_status") == 200))
     records = (ok.where("succeeded")
                  .select("request_id", "page", "page_offset",
-                         F.inline(F.from_json("body", RECORD_SCHEMA)))
+                         F.inline(parse_records("body")))
                  .select("request_id", "page", "page_offset", *RAW_TEXT_COLUMNS))
     rejected = (ok.where(~F.col("succeeded"))
                   .select("request_id", "page", "page_offset",
@@ -93,7 +112,7 @@ def failed_offsets(responses: DataFrame) -> DataFrame:
 def response_records(responses: DataFrame) -> DataFrame:
     """Record rows (twelve text fields and ``page``) of the counted responses."""
     latest = latest_successes(responses)
-    return latest.select("page", F.inline(F.from_json("body", RECORD_SCHEMA))).select(
+    return latest.select("page", F.inline(parse_records("body"))).select(
         *RAW_TEXT_COLUMNS, "page")
 
 
@@ -104,11 +123,6 @@ def read_manifest(spark, manifest_path: str) -> DataFrame:
     return spark.createDataFrame([], "page bigint, n_rows bigint")
 
 
-def pages_to_fetch(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Wanted pages that the manifest does not list as finished."""
-    return wanted.select("page").distinct().join(manifest.select("page"), "page", "left_anti")
-
-
 def collect_pages(responses: DataFrame, pages_path: str, manifest_path: str) -> DataFrame:
     """Turn endpoint responses into numbered raw pages, keeping a manifest of finished pages.
 
@@ -136,12 +150,34 @@ def collect_pages(responses: DataFrame, pages_path: str, manifest_path: str) ->
     return records
 
 
-def resume_plan(wanted: DataFrame, saved_rows: DataFrame) -> DataFrame:
-    """Per wanted page: whether it is saved and, if so, its saved row count.
+def finish_collection(responses: DataFrame, saved_rows: DataFrame, pages_path: str, manifest_path: str) -> DataFrame:
+    """Finish a stopped collection and report every wanted page: page, state, rows, running_total.
 
-    ``saved_rows`` holds rows of pages already saved (one row per record, with ``page``).
-    Saved rows count towards the collection total; unsaved pages are the ones to fetch.
+    Wanted pages are those of ``responses``. A page with rows in ``saved_rows``, or listed in the
+    manifest, is ``saved`` and not fetched again. The others are ``fetched`` if every offset has a
+    successful response: their records are stored as raw pages, and only then listed in the
+    manifest. All others are ``failed``: nothing of them is stored, their rows are null, and they
+    stay open for the next run without stopping this one. ``running_total`` sums rows in page order.
     """
-    counts = saved_rows.groupBy("page").agg(F.count(F.lit(1)).alias("saved_rows"))
-    return (wanted.select("page").distinct().join(counts, "page", "left")
-                  .select("page", F.col("saved_rows").isNotNull().alias("saved"), "saved_rows"))
+    spark = responses.sparkSession
+    listed = read_manifest(spark, manifest_path).select("page", "n_rows")
+    saved = saved_rows.groupBy("page").agg(F.count(F.lit(1)).alias("n_rows")).unionByName(listed).groupBy("page").agg(
+        F.max("n_rows").alias("saved_rows"))
+    # The report reads what is known before this run, so it is kept apart from the manifest that grows.
+    report = f"{manifest_path.rstrip('/')}-run-{uuid.uuid4().hex[:12]}"
+    saved.join(responses.select("page").distinct(), "page", "left_semi").write.parquet(f"{report}/saved")
+    saved = spark.read.parquet(f"{report}/saved")
+
+    missing = responses.join(saved, "page", "left_anti")
+    complete = missing.join(failed_offsets(missing).select("page"), "page", "left_anti")
+    records = response_records(complete)
+    write_raw_pages(records, pages_path, mode="replace")
+    counts = records.groupBy("page").agg(F.count(F.lit(1)).alias("n_rows"))
+    complete.select("page").distinct().join(counts, "page", "left").fillna(0, ["n_rows"]).write.parquet(f"{report}/fetched")
+    fetched = spark.read.parquet(f"{report}/fetched")
+    fetched.write.mode("append").parquet(manifest_path)
+
+    state = F.when(F.col("saved_rows").isNotNull(), "saved").when(F.col("n_rows").isNotNull(), "fetched").otherwise("failed")
+    pages = responses.select("page").distinct().join(saved, "page", "left").join(fetched, "page", "left").select(
+        "page", state.alias("state"), F.coalesce("saved_rows", "n_rows").alias("rows"))
+    return pages.withColumn("running_total", F.coalesce(F.sum("rows").over(Window.orderBy("page")), F.lit(0)))

@@ -1,25 +1,20 @@
 """A Spark data source for the paged hourly ridership endpoint.
 
 The driver plans one input partition per time slice; executors page through their slice
-with ``$limit``/``$offset`` in timestamp order, with a token header, a request timeout,
+with ``$limit``/``$offset`` in the order of timestamps and row ids, with a token header, a request timeout,
 a bounded number of retries with back-off, and a pause between requests. A failed
 request is never mistaken for the end of the data: the task fails after its retries and
 Spark's task retry takes over.
 
-Two transports are built in:
-
-- ``http``: the live endpoint (``url`` option), token from the environment variable named
-  by ``token_env``;
-- ``recorded:<parquet path>``: a table of recorded responses (one row per request, as in
-  ``farebox.sources.api``), replayed in request order, so each retry gets the next
-  recorded attempt. It lets the reader run without a network.
+The token comes from the environment variable named by ``token_env``. To reach the records some
+other way, derive from ``HourlyEndpointReader`` and override ``transport``.
 
 Usage::
 
     spark.dataSource.register(HourlyEndpointSource)
     df = (spark.read.format("farebox_hourly_endpoint")
                .option("slices", json.dumps([[page, start_iso, end_iso], ...]))
-               .option("transport", "http").option("url", URL).load())
+               .option("url", URL).load())
 """
 
 from __future__ import annotations
@@ -89,7 +84,7 @@ class HttpTransport:
     def get(self, part: SlicePartition, offset: int, limit: int) -> tuple[int, str | None]:
         op = "<=" if part.last else "<"
         params = {
-            "$limit": str(limit), "$offset": str(offset), "$order": "transit_timestamp ASC",
+            "$limit": str(limit), "$offset": str(offset), "$order": "transit_timestamp ASC, :id ASC",
             "$where": (f"transit_timestamp >= '{part.start}' AND "
                        f"transit_timestamp {op} '{part.end}'"),
         }
@@ -105,26 +100,6 @@ class HttpTransport:
             return 0, None
 
 
-class RecordedTransport:
-    """Replays recorded responses of one slice in request order, one per attempt."""
-
-    def __init__(self, path: str, page: int):
-        import pyarrow.parquet as pq
-        table = pq.read_table(path, filters=[("page", "=", page)],
-                              columns=["request_id", "page_offset", "requested_at",
-                                       "http_status", "body"])
-        rows = sorted(table.to_pylist(), key=lambda r: (r["requested_at"], r["request_id"]))
-        self.queue: dict[int, list[tuple[int, str | None]]] = {}
-        for r in rows:
-            self.queue.setdefault(r["page_offset"], []).append((r["http_status"], r["body"]))
-
-    def get(self, part: SlicePartition, offset: int, limit: int) -> tuple[int, str | None]:
-        attempts = self.queue.get(offset, [])
-        if not attempts:
-            return 0, None
-        return attempts.pop(0)
-
-
 class HourlyEndpointReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = options
@@ -135,17 +110,15 @@ class HourlyEndpointReader(DataSourceReader):
         return [SlicePartition(int(p), s, e, i == n - 1)
                 for i, (p, s, e) in enumerate(self.slices)]
 
-    def _transport(self, part: SlicePartition):
-        kind = self.options.get("transport", "http")
-        if kind.startswith("recorded:"):
-            return RecordedTransport(kind.split(":", 1)[1], part.page)
+    def transport(self, part: SlicePartition) -> HttpTransport:
+        """What sends the requests of one slice: an object with a method ``get``."""
         token_env = self.options.get("token_env")
         token = os.environ.get(token_env) if token_env else None
         return HttpTransport(self.options["url"], token,
                              float(self.options.get("timeout_seconds", "60")))
 
     def read(self, partition: SlicePartition) -> Iterator[tuple]:
-        transport = self._transport(partition)
+        transport = self.transport(partition)
         limit = int(self.options.get("page_limit", str(PAGE_LIMIT)))
         retries = int(self.options.get("retries", "5"))
         pause = float(self.options.get("pause_seconds", str(PAUSE_SECONDS)))

@@ -47,10 +47,10 @@ def write_raw_pages(pages: DataFrame, path: str, mode: str = "replace") -> None:
 
     ``mode="replace"`` overwrites only the pages present in ``pages`` (dynamic partition
     overwrite), so a rerun replaces pages rather than doubling them; ``"append"`` adds.
-    Rows are hashed by page first, so each page is one file; a page is bounded by the
-    endpoint's page size.
+    Rows are gathered by page first, so a small page is one file; adaptive execution deals the
+    rows of a large page out to several tasks and files.
     """
-    writer = pages.repartition("page").write.options(**CSV_WRITE_OPTIONS).partitionBy("page")
+    writer = pages.hint("rebalance", F.col("page")).write.options(**CSV_WRITE_OPTIONS).partitionBy("page")
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -127,6 +127,13 @@ def load_check(rows: DataFrame) -> DataFrame:
     return rows.groupBy("year").agg(F.count(F.lit(1)).alias("rows"), *nulls, *frac)
 
 
+def with_whole_counts(rows: DataFrame) -> DataFrame:
+    """Rows whose ridership and transfers are whole numbers or null, as the load requires."""
+    for c in ("ridership", "transfers"):
+        rows = rows.where(F.col(c).isNull() | (F.col(c) == F.floor(c)))
+    return rows
+
+
 def assert_loadable(report: list) -> None:
     """Raise ``ConstraintViolation`` when the load check found nulls or fractional counts."""
     bad = {}
