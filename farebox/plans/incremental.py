@@ -1,5 +1,4 @@
-"""Incremental maintenance: appending new rows without copies, extending dimensions,
-and refreshing stored daily tables after late data.
+"""Incremental maintenance: appending new rows without storing copies.
 
 Rows already stored are found with a null-safe anti join on all data columns. Spark
 plans ``<=>`` keys as an ordinary hash or sort-merge join, so the check scales with the
@@ -14,10 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import month_key
 from farebox.functions.timestamps import reading_timestamp
 from farebox.operators import cleaning
-from farebox.operators import turnstile as ts
 from farebox.schemas import CLEAN_COLUMNS, TURNSTILE_DATA_COLUMNS
 from farebox.sources import fs
 
@@ -139,46 +136,3 @@ def append_readings(new_raw: DataFrame, readings_path: str, table: str | None =
     n = _append_via(added, readings_path, added_path, None)
     refresh_readers(spark, readings_path, table)
     return n
-
-
-def affected_station_dates(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Station-dates whose daily row differs between two daily tables, or exists in one only."""
-    cols = ["station_id", "date", "net_entries", "net_exits"]
-    changed = null_safe_anti_join(new.select(*cols), old.select(*cols), cols)
-    gone = null_safe_anti_join(old.select(*cols), new.select(*cols), cols)
-    return changed.select("station_id", "date").union(gone.select("station_id", "date")).distinct()
-
-
-def refresh_daily_ridership(readings: DataFrame, aliases: DataFrame | None, daily_path: str,
-                            staging_path: str, max_delta: int = ts.MAX_DELTA) -> list[str]:
-    """Bring the stored daily table at ``daily_path`` up to date with ``readings``.
-
-    Daily rows are rebuilt from all stored readings (deltas across weekly files need the
-    previous reading, and a late reading changes the next delta) and staged once at
-    ``staging_path``; the staged table is compared with the stored one, and only the
-    months holding a changed, new or vanished station-date are rewritten, by dynamic
-    partition overwrite. Returns the rewritten months as ``YYYY-MM`` text.
-    """
-    from farebox.plans.turnstile import TurnstileChain
-    spark = readings.sparkSession
-    model = TurnstileChain(readings, aliases, max_delta)
-    (model.daily.withColumn("month", month_key("date"))
-                .write.mode("overwrite").parquet(staging_path))
-    rebuilt = spark.read.parquet(staging_path)
-    if fs.has_data_files(spark, daily_path):
-        changed = affected_station_dates(spark.read.parquet(daily_path), rebuilt)
-    else:
-        changed = rebuilt.select("station_id", "date")
-    months = changed.select(month_key("date").alias("month"))
-    touched = [r["month"] for r in months.distinct().collect()]
-    if touched:
-        (rebuilt.where(F.col("month").isin(touched)).repartition("month").write
-                .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month").parquet(daily_path))
-        refresh_readers(spark, daily_path)
-    return touched
-
-
-def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
-    """The stored daily ridership table with its declared columns."""
-    return spark.read.parquet(daily_path).select("station_id", "date", "net_entries", "net_exits")

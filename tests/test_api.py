@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import sys
+
+from pyspark import cloudpickle
 
 from farebox.sources import api, raw_pages
+from farebox.sources.api_source import HourlyEndpointReader, HourlyEndpointSource
 
 SCHEMA = ("request_id long, page long, slice_start timestamp_ntz, slice_end timestamp_ntz, "
           "page_offset long, page_limit int, http_status int, requested_at timestamp_ntz, "
@@ -74,45 +79,80 @@ def test_failed_page_stops_collection_and_marks_nothing(spark, scratch):
     assert api.read_manifest(spark, manifest).count() == 0
 
 
-def test_resume_plan(spark):
-    wanted = spark.createDataFrame([(9,), (10,), (10,), (11,)], "page long")
-    saved = spark.createDataFrame([(9,), (9,), (12,)], "page long")
-    got = sorted(tuple(r) for r in api.resume_plan(wanted, saved).collect())
-    assert got == [(9, True, 2), (10, False, None), (11, False, None)]
-    todo = api.pages_to_fetch(wanted, saved.distinct())
-    assert sorted(r[0] for r in todo.collect()) == [10, 11]
+def test_numbers_keep_their_text_and_only_objects_are_records(spark):
+    # Made-up bodies: numbers of all kinds, digits inside strings, and arrays that hold more than objects.
+    numbers = ('[{"ridership": 12.50, "transfers": 1e2, "latitude": -0.0, "borough": "7 \\" 12.50 \\\\", '
+               '"georeference": {"at": [-73.90, 4, "x 1.0"]}, "longitude": true}]')
+    bodies = [numbers, "[null]", f"[{REC},null]", f"[{REC},[{REC}]]", "[1]", "[]"]
+    df = responses(spark, [(i, 1, i, 200, body) for i, body in enumerate(bodies)])
+    records, rejected = api.json_records(df)
+    (r,) = records.collect()
+    assert (r.ridership, r.transfers, r.latitude, r.borough, r.longitude) == ("12.50", "1e2", "-0.0", '7 " 12.50 \\', "true")
+    assert r.georeference == '{"at":[-73.90,4,"x 1.0"]}'
+    assert sorted(x.request_id for x in rejected.collect()) == [1, 2, 3, 4]
+
+
+def test_finishing_a_collection_leaves_saved_pages_alone_and_failed_ones_open(spark, scratch):
+    pages, manifest = f"{scratch}/raw", f"{scratch}/manifest"
+    saved = spark.createDataFrame([(9,), (9,), (99,)], "page long")
+    rows = [(1, 9, 0, 200, f"[{REC}]"), (2, 10, 0, 503, None), (3, 10, 0, 200, f"[{REC},{REC}]"), (4, 11, 0, 200, f"[{REC}]"),
+            (5, 11, 1, 500, "{}"), (6, 12, 0, 200, "[]")]
+    report = lambda rows: [tuple(r) for r in api.finish_collection(responses(spark, rows), saved, pages, manifest).orderBy("page").collect()]
+    assert report(rows) == [(9, "saved", 2, 2), (10, "fetched", 2, 4), (11, "failed", None, 4), (12, "fetched", 0, 4)]
+    stored = lambda: sorted(r.page for r in raw_pages.scan_raw_pages(spark, pages).collect())
+    assert stored() == [10, 10]
+    again = report([*rows, (7, 11, 1, 200, f"[{REC}]")])
+    assert again == [(9, "saved", 2, 2), (10, "saved", 2, 4), (11, "fetched", 2, 6), (12, "saved", 0, 6)]
+    assert stored() == [10, 10, 11, 11]
+
+
+class ListedAnswers:
+    """Answers the requests of a slice from a list written in the options, one per attempt."""
+
+    def __init__(self, answers):
+        self.answers = answers
+
+    def get(self, part, offset, limit):
+        return tuple(self.answers[str(offset)].pop(0)) if self.answers.get(str(offset)) else (0, None)
+
+
+class ListedReader(HourlyEndpointReader):
+    def transport(self, part):
+        return ListedAnswers(json.loads(self.options["answers"])[str(part.page)])
 
 
-def _recorded(spark, rows, scratch):
-    path = os.path.join(scratch, "recorded.parquet")
-    responses(spark, rows).write.mode("overwrite").parquet(path)
-    return path
+class ListedSource(HourlyEndpointSource):
+    @classmethod
+    def name(cls):
+        return "listed_endpoint"
 
+    def reader(self, schema):
+        return ListedReader(self.options)
 
-def _fetch(spark, path, pages):
-    import json
 
-    from farebox.sources.api_source import HourlyEndpointSource
-    spark.dataSource.register(HourlyEndpointSource)
-    spec = [[p, "2023-01-01T00:00:00", "2023-02-01T00:00:00"] for p in pages]
-    return (spark.read.format(HourlyEndpointSource.name()).option("slices", json.dumps(spec))
-                 .option("transport", f"recorded:{path}").option("page_limit", "2")
-                 .option("pause_seconds", "0").option("backoff_seconds", "0").load())
+def _fetch(spark, rows):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(ListedSource)
+    answers = {}
+    for _, page, offset, status, body in rows:
+        answers.setdefault(page, {}).setdefault(offset, []).append((status, body))
+    spec = [[p, "2023-01-01T00:00:00", "2023-02-01T00:00:00"] for p in answers]
+    return (spark.read.format("listed_endpoint").option("slices", json.dumps(spec)).option("answers", json.dumps(answers))
+                 .option("page_limit", "2").option("pause_seconds", "0").option("backoff_seconds", "0").load())
 
 
-def test_endpoint_source_retries_and_pages(spark, scratch):
-    path = _recorded(spark, [(1, 9, 0, 503, "<html/>"), (2, 9, 0, 200, f"[{REC},{REC}]"),
+def test_endpoint_source_retries_and_pages(spark):
+    rows = _fetch(spark, [(1, 9, 0, 503, "<html/>"), (2, 9, 0, 200, f"[{REC},{REC}]"),
                              (3, 9, 2, 200, f"[{REC}"), (4, 9, 2, 200, f"[{REC}]"),
-                             (5, 9, 3, 200, "[]"), (6, 10, 0, 200, "[]")], scratch)
-    rows = _fetch(spark, path, [9, 10]).collect()
+                             (5, 9, 3, 200, "[]"), (6, 10, 0, 200, "[]")]).collect()
     assert len(rows) == 3 and {r["page"] for r in rows} == {9}
     assert rows[0]["georeference"] == '{"type":"Point","coordinates":[-73.9,40.7]}'
 
 
-def test_endpoint_source_fails_when_every_attempt_fails(spark, scratch):
-    path = _recorded(spark, [(1, 9, 0, 500, "{}"), (2, 9, 0, 429, "{}")], scratch)
+def test_endpoint_source_fails_when_every_attempt_fails(spark):
+    rows = _fetch(spark, [(1, 9, 0, 500, "{}"), (2, 9, 0, 429, "{}")])
     try:
-        _fetch(spark, path, [9]).collect()
+        rows.collect()
     except Exception as e:
         assert "every attempt failed" in str(e)
     else:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from farebox.operators import cleaning
 from farebox.plans import incremental
-from farebox.plans.turnstile import TurnstileChain
 from farebox.schemas import CLEAN_COLUMNS, TURNSTILE_DATA_COLUMNS
 from farebox.sources import raw_pages
 from farebox.streaming import ingest
@@ -42,22 +41,6 @@ def test_readings_append_keeps_first_file(spark, small, scratch):
     assert _same(stored, incremental.distinct_readings(raw))
 
 
-def test_daily_refresh_equals_full_rebuild(spark, small, scratch):
-    raw = spark.read.parquet(f"{small}/turnstile_raw.parquet")
-    aliases = spark.read.parquet(f"{small}/station_aliases.parquet")
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    readings, daily = os.path.join(scratch, "readings"), os.path.join(scratch, "daily")
-    for part in (files[: len(files) // 2], files[len(files) // 2:]):
-        incremental.append_readings(raw.where(F.col("source_file").isin(part)), readings)
-        incremental.refresh_daily_ridership(spark.read.parquet(readings), aliases, daily,
-                                            os.path.join(scratch, f"staged-{len(part)}-{part[0]}"))
-    full = TurnstileChain(raw, aliases).daily
-    assert _same(incremental.read_daily(spark, daily), full.select(*incremental.read_daily(spark, daily).columns))
-    again = incremental.refresh_daily_ridership(spark.read.parquet(readings), aliases, daily,
-                                                os.path.join(scratch, "staged-again"))
-    assert again == []
-
-
 def test_hourly_stream_resumes_from_checkpoint(spark, small, scratch):
     raw = spark.read.parquet(f"{small}/hourly_raw.parquet")
     source, table, chk = (os.path.join(scratch, n) for n in ("src", "clean", "chk"))
