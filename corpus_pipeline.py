@@ -22,9 +22,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep the document with the smallest id of every group of near-duplicates, once if rows repeat it."""
     dropped = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    single = docs.join(dropped.unionByName(repeated), "doc_id", "left_anti")
+    once = docs.join(repeated.join(dropped, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 #: Text handled at once, in bytes. A single longer text is handled alone, whole.
 PIECE_BYTES = 4_000_000
+#: The same where rows pass through whole or bring much with them, so that workers stay small.
+SMALL_PIECE_BYTES = 1_000_000
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -28,15 +30,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches of about PIECE_BYTES of text."""
+def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches of about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         ends = utf8(batch.column(text))[1]
         start = 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + PIECE_BYTES, "right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -66,7 +68,7 @@ def keep_rows(docs: DataFrame, text: str, make: Callable[[], Callable[[pa.Record
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = make()
-        for piece in pieces(batches, text):
+        for piece in pieces(batches, text, SMALL_PIECE_BYTES):
             yield piece.filter(pa.array(wanted(piece)))
 
     return docs.mapInArrow(run, docs.schema)

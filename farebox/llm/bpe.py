@@ -2,7 +2,7 @@
 
 A word's parts and the ranks of neighbouring parts lie in two plain lists. Each step scans the
 ranks for the minimum, joins that pair and refreshes the ranks beside it. Words repeat, so each
-task keeps the ids of words that it has met.
+task keeps the ids of what it has met: of pieces between spaces, and of words inside new pieces.
 """
 
 from __future__ import annotations
@@ -11,13 +11,17 @@ import heapq
 import json
 import os
 from array import array
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from farebox.llm.batches import add_columns
+from farebox.llm.encoding import PieceEncoder, take_runs
 
 #: Splits text into words before merging; each merge stays inside a word.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -56,19 +60,18 @@ class Codec:
         self.known: dict[str, array] = {}
 
     def encode_word(self, word: str) -> array:
-        parts = [self.of_byte[b] for b in word.encode()]
-        rank = lambda i: self.merges.get(parts[i] << 32 | parts[i + 1], NO_PAIR)
-        ranks = [rank(i) for i in range(len(parts) - 1)]
+        parts, merges = [self.of_byte[b] for b in word.encode()], self.merges
+        ranks = [merges.get(a << 32 | b, NO_PAIR) for a, b in zip(parts, parts[1:])]
         if len(parts) > LONG_WORD:
             return self._encode_long(parts, ranks)
         while ranks and (least := min(ranks)) != NO_PAIR:
             at = ranks.index(least)
-            parts[at:at + 2] = [self.merged[least]]
-            del ranks[at]
+            parts[at] = joined = self.merged[least]
+            del parts[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank(at - 1)
+                ranks[at - 1] = merges.get(parts[at - 1] << 32 | joined, NO_PAIR)
             if at < len(ranks):
-                ranks[at] = rank(at)
+                ranks[at] = merges.get(joined << 32 | parts[at + 1], NO_PAIR)
         return array("I", parts)
 
     def _encode_long(self, parts: list[int], ranks: list[int]) -> array:
@@ -105,8 +108,11 @@ class Codec:
                 ids.extend(found)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def byte_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all tokens in a row, and where those of each id start and how many they are."""
+        tokens = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
+        sizes = np.array([len(t) for t in tokens])
+        return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -114,19 +120,22 @@ def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def _encoder(path: str) -> PieceEncoder:
+    """The encoder of a tokenizer file. A worker keeps it, and what it remembers, for its next task."""
+    codec = Codec(path)
+    return PieceEncoder(lambda new: map(codec.encode, new), codec.special)
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each text; a null or empty text has none. Other columns stay."""
 
     def make():
-        codec = Codec(tokenizer)
+        encoder = _encoder(tokenizer)
 
         def run(batch: pa.RecordBatch) -> list:
-            found, ends = array("I"), array("i", [0])
-            for value in batch.column(text).to_pylist():
-                found.extend(codec.encode(value or ""))
-                ends.append(len(found))
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(
-                pa.uint32(), len(found), [None, pa.py_buffer(found)]).cast(pa.int32()))]
+            found, borders = encoder(batch.column(text))
+            return [pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(found.view(np.int32)))]
 
         return run
 
@@ -139,12 +148,19 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "te
     kept = [f for f in encoded.schema if f.name != text]
 
     def run(batches):
-        codec = Codec(tokenizer)
+        data, starts, sizes = Codec(tokenizer).byte_runs()
         for batch in batches:
-            lists, texts = batch.column(ids), []
-            for i in range(0, len(lists), 64):
-                texts += [codec.decode(x or ()) for x in lists.slice(i, 64).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(f.name) for f in kept] + [pa.array(texts, pa.string())], names=[*(f.name for f in kept), text])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                lists = pc.fill_null(part.column(ids), [])
+                found = lists.flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(sizes[found])])[np.concatenate([[0], np.cumsum(pc.list_value_length(lists))])]
+                letters = take_runs(data, starts[found], sizes[found])
+                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+                try:
+                    decoded = texts.cast(pa.string())
+                except pa.ArrowInvalid:  # ids that break a character apart
+                    decoded = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [decoded], names=[*(f.name for f in kept), text])
 
     return encoded.mapInArrow(run, T.StructType([*kept, *added]))

@@ -14,14 +14,14 @@ full sets decide. So no link between members of a bucket is lost, and no task ho
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import pieces
+from farebox.llm.batches import SMALL_PIECE_BYTES, pieces
 from farebox.llm.components import components
 from farebox.llm.words import SPACED, Words, windows
 from farebox.session import work_area
@@ -68,20 +68,28 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def sketch(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: id, n_shingles, a digest of the set, the set, and its minhashes."""
+def _from_texts(docs: DataFrame, schema: str, columns: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+    """The id of each row (id, text) with ``columns`` computed from the shingle sets of a batch."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text):
-            sets = shingle_sets(batch.column(text))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(doc_id), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([minhashes(s) for s in sets], pa.list_(pa.int64())),
-            ], names=["id", "n_shingles", "digest", "shingles", "mins"])
+        for batch in pieces(batches, "text", SMALL_PIECE_BYTES):
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns(shingle_sets(batch.column("text")))], names=names)
 
-    return docs.select(F.col(doc_id).cast("long").alias(doc_id), text).mapInArrow(
-        run, "id bigint, n_shingles bigint, digest binary, shingles array<bigint>, mins array<bigint>")
+    return docs.select("id", "text").mapInArrow(run, schema)
+
+
+def sketch(docs: DataFrame) -> DataFrame:
+    """Per row: id, n_shingles, a digest of the set, and its minhashes."""
+    return _from_texts(docs, "id bigint, n_shingles bigint, digest binary, mins array<bigint>", lambda sets: [
+        pa.array([len(s) for s in sets], pa.int64()), pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+        pa.array([minhashes(s) for s in sets], pa.list_(pa.int64()))])
+
+
+def full_sets(docs: DataFrame) -> DataFrame:
+    """Per row: id, n_shingles and the whole set."""
+    return _from_texts(docs, "id bigint, n_shingles bigint, shingles array<bigint>", lambda sets: [
+        pa.array([len(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -164,35 +172,45 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Words end at ASCII white space, with A-Z lower-cased. ``component_id`` is the smallest id
     that links reach; ``kept`` marks that document. Texts that are null or without words have an
-    empty set and are linked with nothing. Rows that repeat an id are one document of the
-    component that any of them reaches. Other columns are ignored.
+    empty set and are linked with nothing. Rows that repeat an id are one document: the links of any
+    of its texts join all of them. Other columns are ignored. ``docs`` is read twice, as whole sets
+    are built only for documents that share a table key.
     """
     spark, folder = docs.sparkSession, work_area(docs.sparkSession, "near-duplicates")
-    sketch(docs, doc_id, text).write.parquet(f"{folder}/sketches")
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    sketch(rows).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     full = sketches.where("n_shingles > 0")
     classes = full.groupBy("digest").agg(F.min("id").alias("class_id"))
-    leaders = full.join(classes, "digest").where("id = class_id").dropDuplicates(["id"])
-    table = F.explode(F.sequence(F.lit(0), F.lit(HASHES**2 - 1))).alias("table")
-    keys = leaders.select("id", "n_shingles", "mins", table).select("id", F.xxhash64(
-        "table", F.get("mins", F.floor(F.col("table") / HASHES).cast("int")), F.get("mins", HASHES + F.col("table") % HASHES)).alias("key"))
+    leaders = full.join(classes, "digest").where("id = class_id")
+    # A table key is shared only where both of its values are, so values of single documents form none.
+    values = leaders.select("id", F.posexplode("mins").alias("place", "value")).select("id", "place", F.xxhash64("place", "value").alias("value"))
+    known = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    values.join(known, "value", "left_semi").write.parquet(f"{folder}/values")
+    common = spark.read.parquet(f"{folder}/values")
+    keys = common.where(F.col("place") < HASHES).join(common.where(F.col("place") >= HASHES).select("id", F.col("value").alias("other")), "id").select(
+        "id", F.xxhash64("value", "other").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     keys.join(shared, "key").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    full.select("id", "n_shingles", "shingles").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+    # Stored on their own, few ids are known to be few before the texts would be shuffled to meet them.
+    members.select("id").distinct().write.parquet(f"{folder}/member-ids")
+    full_sets(rows.join(spark.read.parquet(f"{folder}/member-ids"), "id", "left_semi")).where("n_shingles > 0").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     # First, most tables share the documents to compare with, so that few different pairs arise. Then
     # each bucket has its own, which joins most of those that the first ones are too unlike.
-    placed, links = members.withColumn("component", F.col("id")), None
+    of_class = full.select("id", "digest").join(classes, "digest").select("id", "class_id")
+    several = of_class.groupBy("id").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("id")
+    of_class.join(several, "id").select(F.col("id").alias("a"), F.col("class_id").alias("b")).write.parquet(f"{folder}/same-ids")
+    placed, links = members.withColumn("component", F.col("id")), spark.read.parquet(f"{folder}/same-ids")
     for turn, order in enumerate([F.xxhash64("id"), F.xxhash64("id", "key")]):
         hubs = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.struct(order, "id")).alias("hub"))
         pairs = placed.join(hubs, "key").where("component != hub.component").select(
             F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         _similar(pairs, sets).write.parquet(f"{folder}/links-{turn}")
-        found = spark.read.parquet(f"{folder}/links-{turn}")
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(spark.read.parquet(f"{folder}/links-{turn}"))
         placed = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     _similar(_unjoined_pairs(placed, sets), sets).write.parquet(f"{folder}/late-links")
     groups = components(links.unionByName(spark.read.parquet(f"{folder}/late-links")))

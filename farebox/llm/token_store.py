@@ -11,10 +11,10 @@ levels and the borders of its documents. Spark commits the files, so a lost task
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farebox.llm.batches import pieces
+from farebox.llm.encoding import PieceEncoder
 
 #: Tokens after which a segment is closed. A longer document has a segment of its own.
 SEGMENT_TOKENS = 500_000
 #: Bits between two entries of a rank directory.
 RANK_STEP = 512
-#: White-space separated chunks whose ids a task remembers.
-CACHE_CHUNKS = 300_000
 
 SEGMENTS = """part int, part_start bigint, doc_ids array<bigint>, ends array<bigint>,
     codes array<binary>, more array<binary>, ranks array<binary>"""
@@ -72,43 +71,30 @@ def token_at(codes: list[bytes], more: list[bytes], ranks: list[bytes], place: i
     return value
 
 
-class _Encoder:
-    """Ids by the tokenizers library. Its words never span a space, so chunks between spaces repeat."""
+@cache
+def _library_encoder(path: str) -> PieceEncoder:
+    """Ids by the tokenizers library. A worker keeps the encoder, and what it remembers, for its next task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.split = re.compile("[ \n]+").split
-
-    def __call__(self, text: str) -> array:
-        chunks, known = self.split(text), self.known
-        if new := [c for c in dict.fromkeys(chunks) if c not in known]:
-            if len(known) > CACHE_CHUNKS:
-                known.clear()
-                new = list(dict.fromkeys(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[chunk] = array("I", found.ids)
-        ids = array("I")
-        for chunk in chunks:
-            ids.extend(known[chunk])
-        return ids
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PieceEncoder(lambda new: (found.ids for found in tokenizer.encode_batch(new, add_special_tokens=False)),
+                        [token.content for token in tokenizer.get_added_tokens_decoder().values()])
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text, append ``end_id`` and write all ids in ascending order of ``doc_id``.
 
     A null or empty text gives only the end id. Repeated rows are all kept. Other columns are
-    not stored. The tokenizer's words must not span spaces or line breaks.
+    not stored. The tokenizer's words must end where ``PieceEncoder`` cuts.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, schema = _Encoder(tokenizer), to_arrow_schema(spark_schema)
+        encode, schema = _library_encoder(tokenizer), to_arrow_schema(spark_schema)
         part, done = TaskContext.get().partitionId(), 0
         doc_ids, ends, ids = [], [], array("I")
 
@@ -117,8 +103,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, (part, done, doc_ids, ends, *levels)))], schema=schema)
 
         for batch in pieces(batches, "text"):
-            for doc, value in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids.extend(encode(value))
+            found, borders = encode(batch.column("text"))
+            for doc, start, end in zip(batch.column("doc_id").to_pylist(), borders[:-1].tolist(), borders[1:].tolist()):
+                ids.frombytes(found[start:end].tobytes())
                 ids.append(end_id)
                 doc_ids.append(doc)
                 ends.append(len(ids))

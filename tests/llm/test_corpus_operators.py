@@ -106,6 +106,14 @@ def test_near_duplicates_equal_an_exact_join(spark):
     assert near_dedup.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_all_texts_of_a_repeated_id_count(spark):
+    a, b, c = words(60, 1), words(60, 2), words(60, 3)
+    rows = [(5, a), (5, b), (2, a + " end"), (9, b + " end"), (7, c), (7, c), (8, ""), (8, c + " end"), (3, None)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in found if r.n_shingles} == {(2, 2, True), (5, 2, False), (9, 2, False), (7, 7, True), (8, 7, False)}
+    assert len(found) == len(rows)
+
+
 def test_no_link_is_lost_among_barely_similar_variants(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "SIDE", 5)
     base, pick, texts = words(200, 11).split(), random.Random(12), []
