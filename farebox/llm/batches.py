@@ -41,6 +41,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = PIECE_BYTES
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def add_columns(docs: DataFrame, text: str, added: StructType,

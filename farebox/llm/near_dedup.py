@@ -92,6 +92,15 @@ def full_sets(docs: DataFrame) -> DataFrame:
         pa.array([len(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))])
 
 
+def _possible(pairs: DataFrame, bits: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose bitmaps, a small part of the sets' size, allow a link."""
+    side = lambda name: bits.select(F.col("id").alias(name), F.col("bits").alias(f"{name}_bits"), F.col("n_shingles").alias(f"{name}_n"))
+    differ = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        (100 * F.least("a_n", "b_n") >= SIMILAR * F.greatest("a_n", "b_n"))
+        & ((100 + SIMILAR) * differ <= (100 - SIMILAR) * (F.col("a_n") + F.col("b_n")))).select("a", "b").distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) whose full sets overlap enough."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"), F.col("n_shingles").alias(f"{name}_n"))
@@ -113,7 +122,7 @@ def parities(shingles: np.ndarray) -> bytes:
 def _with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = (np.asarray(s.values) for s in batch.column("shingles"))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.array([parities(s) for s in sets], pa.binary())],
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), pa.array([np.frombuffer(parities(s), np.int64) for s in sets], pa.list_(pa.int64()))],
                                          names=["id", "n_shingles", "bits"])
 
 
@@ -122,7 +131,7 @@ def _possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def compare(block: pa.Table) -> pa.RecordBatch:
         ids, sizes, groups = (block[c].to_numpy() for c in ("id", "n_shingles", "component"))
-        bits = np.frombuffer(b"".join(block["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        bits = block["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
         outside = block["outside"].to_numpy()
         members, found = np.flatnonzero(~outside), []
         for i in np.flatnonzero(outside):
@@ -147,7 +156,7 @@ def _possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield compare(pa.Table.from_batches(held))
 
 
-def _unjoined_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _unjoined_pairs(members: DataFrame, bits: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a bucket but no component, as far as a link is possible.
 
     ``members`` has the columns key, id and component.
@@ -162,7 +171,6 @@ def _unjoined_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     dealt = lambda rows, first, second: rows.withColumn("first", F.explode(first)).withColumn("second", F.explode(second))
     blocks = dealt(placed.where("outside"), own(outer), every(inner)).unionByName(
         dealt(placed.withColumn("outside", F.lit(False)), every(outer), own(inner)))
-    bits = sets.join(placed.select("id").distinct(), "id", "left_semi").mapInArrow(_with_parities, "id bigint, n_shingles bigint, bits binary")
     return blocks.select(F.xxhash64("key", "first", "second").alias("block"), "id", "component", "outside").join(bits, "id").repartition(
         "block").sortWithinPartitions("block").mapInArrow(_possible_links, "a bigint, b bigint").distinct()
 
@@ -198,6 +206,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members.select("id").distinct().write.parquet(f"{folder}/member-ids")
     full_sets(rows.join(spark.read.parquet(f"{folder}/member-ids"), "id", "left_semi")).where("n_shingles > 0").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
+    sets.mapInArrow(_with_parities, "id bigint, n_shingles bigint, bits array<bigint>").write.parquet(f"{folder}/bits")
+    bits = spark.read.parquet(f"{folder}/bits")
 
     # First, most tables share the documents to compare with, so that few different pairs arise. Then
     # each bucket has its own, which joins most of those that the first ones are too unlike.
@@ -209,10 +219,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         hubs = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.struct(order, "id")).alias("hub"))
         pairs = placed.join(hubs, "key").where("component != hub.component").select(
             F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        _similar(pairs, sets).write.parquet(f"{folder}/links-{turn}")
+        # Written first, so that sets meet the few pairs left and are not shuffled where these are small.
+        _possible(pairs, bits).write.parquet(f"{folder}/pairs-{turn}")
+        _similar(spark.read.parquet(f"{folder}/pairs-{turn}"), sets).write.parquet(f"{folder}/links-{turn}")
         links = links.unionByName(spark.read.parquet(f"{folder}/links-{turn}"))
         placed = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    _similar(_unjoined_pairs(placed, sets), sets).write.parquet(f"{folder}/late-links")
+    _unjoined_pairs(placed, bits).write.parquet(f"{folder}/late-pairs")
+    _similar(spark.read.parquet(f"{folder}/late-pairs"), sets).write.parquet(f"{folder}/late-links")
     groups = components(links.unionByName(spark.read.parquet(f"{folder}/late-links")))
 
     grouped = sketches.select("id", "n_shingles", "digest").join(classes, "digest", "left").join(
