@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,11 +99,59 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_bytes", "sha256", "anchors"])
 
 
+def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes occur twice, and which have occurred before."""
+    order = hashes.argsort(kind="stable")
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    twice, again = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    again[order[1:][same]] = True
+    twice[order[:-1][same]] = True
+    return twice | again, again
+
+
+def _covered(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Id, start and end of the byte ranges that strings at these places cover."""
+    if not len(ids):
+        return ids, places, places
+    gap = np.diff(places)
+    firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (gap < 0) | (gap > SPAN)))
+    return ids[firsts], places[firsts], places[np.append(firsts[1:], len(places)) - 1] + SPAN
+
+
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the SPAN-byte strings at every wanted anchor, with the place of each run."""
-    powers = Powers()
+    """Hashes of the SPAN-byte strings at every wanted anchor, each string once for many texts.
+
+    Strings that occur twice among the texts at hand are settled here: their ranges go out
+    without hashes, and only their first occurrence goes on to meet the strings of other tasks.
+    However common a string is, the group that compares it gets a few rows from each task.
+    """
+    powers, runs, size = Powers(), [], 0
+
+    def combined() -> pa.RecordBatch:
+        hashes = np.concatenate([r[4] for r in runs])
+        lengths = np.array([len(r[4]) for r in runs])
+        ends = np.cumsum(lengths)
+        twice, again = _repeats(hashes)
+        at = np.flatnonzero(twice)
+        run = np.searchsorted(ends, at, "right")
+        ids, starts = np.array([r[2] for r in runs]), np.array([r[3] for r in runs])
+        rows = [(doc, doc, start, end, None, None) for doc, start, end in zip(
+            *(x.tolist() for x in _covered(ids[run], at - (ends - lengths)[run] + starts[run])))]
+        for (anchor, n, doc, start, found), end in zip(runs, ends.tolist()):
+            left = np.flatnonzero(~again[end - len(found):end])
+            if not len(left):
+                continue
+            if n == 1:
+                rows.append((anchor, doc, start, None, None if len(left) == len(found) else left.astype(np.uint32).tobytes(), found[left].tobytes()))
+                continue
+            part = (found[left] >> np.uint64(20)) % np.uint64(n)
+            for p in np.unique(part).tolist():
+                dealt = left[part == p]
+                rows.append((anchor ^ p * 0x1E3779B97F4A7C15 % 2**63, doc, start, None, dealt.astype(np.uint32).tobytes(), found[dealt].tobytes()))
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["key", "id", "start", "end", "at", "hashes"])
+
     for batch, texts in _texts(batches):
-        rows = []
         for doc, data, wanted, parts in zip(batch.column("id").to_pylist(), texts, *(batch.column(c).to_pylist() for c in ("wanted", "parts"))):
             prefix, least, _ = string_anchors(data, powers)
             whole = powers.strings(prefix, SPAN)
@@ -110,17 +159,13 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stops, split = np.append(starts[1:], len(least)), dict(zip(wanted, parts))
             for start, stop, anchor in zip(starts.tolist(), stops.tolist(), least[starts].view(np.int64).tolist()):
                 if n := split.get(anchor):
-                    hashes = whole[start:stop]
-                    if n == 1:
-                        rows.append((anchor, doc, start, None, hashes.tobytes()))
-                        continue
-                    part = (hashes >> np.uint64(20)) % np.uint64(n)
-                    for p in np.unique(part).tolist():
-                        at = np.flatnonzero(part == p)
-                        rows.append((anchor ^ p * 0x1E3779B97F4A7C15 % 2**63, doc, start, at.astype(np.uint32).tobytes(), hashes[at].tobytes()))
-        columns = list(zip(*rows)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                                         names=["key", "id", "start", "at", "hashes"])
+                    runs.append((anchor, n, doc, start, whole[start:stop].copy()))
+                    size += stop - start
+            if size > SORTED:
+                yield combined()
+                runs, size = [], 0
+    if runs:
+        yield combined()
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,24 +173,20 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
         hashes = np.frombuffer(b"".join(r[4] for r in rows), np.uint64)
-        order = hashes.argsort(kind="stable")
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        twice = np.zeros(len(hashes), bool)
-        twice[order[1:][same]] = twice[order[:-1][same]] = True
-        found, offset = [], 0
-        for _, doc, start, at, packed in rows:
-            n = len(packed) // 8
-            if len(hit := np.flatnonzero(twice[offset:offset + n])):
-                places = (np.frombuffer(at, np.uint32)[hit].astype(np.int64) if at else hit) + start
-                gaps = np.flatnonzero(np.diff(places) > SPAN)
-                firsts, lasts = places[np.append(0, gaps + 1)], places[np.append(gaps, len(places) - 1)]
-                found += [(doc, int(a), int(b) + SPAN) for a, b in zip(firsts, lasts)]
-            offset += n
-        columns = list(zip(*found)) or [()] * 3
+        lengths = [len(r[4]) // 8 for r in rows]
+        places = np.concatenate([(np.frombuffer(at, np.uint32).astype(np.int64) if at else np.arange(n)) + start
+                                 for (_, _, start, at, _), n in zip(rows, lengths)])
+        twice, _ = _repeats(hashes)
+        return ranges(*_covered(np.repeat([r[1] for r in rows], lengths)[twice], places[twice]))
+
+    def ranges(*columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "end"])
 
     rows, size = [], 0
     for batch in batches:
+        settled = pc.is_null(batch.column("hashes"))
+        yield ranges(*(batch.filter(settled).column(c) for c in ("id", "start", "end")))
+        batch = batch.filter(pc.invert(settled))
         for row in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "start", "at", "hashes"))):
             if size > SORTED and row[0] != rows[-1][0]:
                 yield compare(rows)
@@ -171,7 +212,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     twice = leaders.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     wanted = leaders.distinct().join(twice, "anchor").groupBy("id").agg(
         F.collect_list("anchor").alias("wanted"), F.collect_list(F.ceil(F.col("n") / GROUP).cast("int")).alias("parts"))
-    texts.join(wanted, "id").mapInArrow(_strings, "key bigint, id bigint, start bigint, at binary, hashes binary").repartition("key").sortWithinPartitions(
+    texts.join(wanted, "id").mapInArrow(_strings, "key bigint, id bigint, start bigint, end bigint, at binary, hashes binary").repartition("key").sortWithinPartitions(
         "key").mapInArrow(_repeated, "id bigint, start bigint, end bigint").write.parquet(f"{folder}/ranges")
     ranges = docs.sparkSession.read.parquet(f"{folder}/ranges").groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return scan.join(copies.select("sha256", "copied"), "sha256", "left").select("id", "n_bytes", "sha256", F.coalesce("copied", F.lit(False)).alias("copied")), ranges

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.llm import (
@@ -196,6 +197,24 @@ def test_common_passages_are_found_far_into_long_texts(spark, monkeypatch, texts
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in rows} == repeated_bytes(texts)
 
 
+@pytest.mark.parametrize("at_once", [1, 2_000, 10**9])
+def test_a_common_passage_leaves_each_task_once(monkeypatch, at_once):
+    monkeypatch.setattr(repeated_text, "SORTED", at_once)
+    shared = words(90, 31)
+    texts = [words(30, 40 + i) + shared + words(30, 80 + i) for i in range(30)] + [words(100, 32)]
+    anchors = [np.unique(repeated_text.string_anchors(np.frombuffer(t.encode(), np.uint8), repeated_text.Powers())[1]).view(np.int64).tolist() for t in texts]
+    docs = pa.RecordBatch.from_pydict({"id": list(range(1, 32)), "text": texts, "wanted": anchors, "parts": [[3] * len(a) for a in anchors]})
+    sent = pa.Table.from_batches(repeated_text._strings(iter([docs]))).sort_by("key")
+    if at_once == 10**9:
+        hashes = np.frombuffer(b"".join(h for h in sent["hashes"].to_pylist() if h), np.uint64)
+        assert len(np.unique(hashes)) == len(hashes)
+    gone = {i: set() for i in range(1, 32)}
+    for batch in repeated_text._repeated(iter(sent.combine_chunks().to_batches())):
+        for doc, start, end in zip(*(c.to_pylist() for c in batch.columns)):
+            gone[doc].update(range(start, end))
+    assert {i: len(g) for i, g in gone.items()} == {i: removed for i, (_, removed, _) in repeated_bytes(texts).items()}
+
+
 def test_nearest_vectors_reach_most_true_neighbours(spark):
     x = np.random.default_rng(2).normal(size=(600, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [1.0])]
