@@ -185,3 +185,26 @@ def station_distribution(rides: DataFrame, exact: bool = True) -> DataFrame:
     """Each station's total ridership, share of the system and quartiles of its daily totals."""
     daily = rides.groupBy("station_complex_id", "date").agg(F.sum("ridership").alias("riders"))
     return distribution(daily, "station_complex_id", "riders", "total_ridership", exact)
+
+
+# What a dashboard lets its reader choose; each choice may be left open.
+DASHBOARD_CHOICES = ["station_complex_id", "payment_method", "fare_class_category"]
+
+
+def dashboard_totals(rides: DataFrame) -> DataFrame:
+    """Monthly riders and transfers for every combination of DASHBOARD_CHOICES, open ones included.
+
+    ``level`` names the choices made, or is ALL. ``share`` is the part of the riders of the same month
+    and station choice. Rows are summed once to the finest level, from which all others derive.
+    """
+    station, *others = DASHBOARD_CHOICES
+    finest = rides.groupBy(F.trunc("date", "month").alias("month"), *DASHBOARD_CHOICES).agg(
+        F.sum("ridership").alias("riders"), F.sum("transfers").alias("transfers"))
+    levels = [[c for i, c in enumerate(DASHBOARD_CHOICES) if chosen >> i & 1] for chosen in range(2 ** len(DASHBOARD_CHOICES))]
+    made = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in DASHBOARD_CHOICES])
+    totals = finest.groupingSets([["month", *level] for level in levels], "month", *DASHBOARD_CHOICES).agg(
+        F.sum("riders").alias("riders"), F.sum("transfers").alias("transfers"), F.coalesce(F.nullif(made, F.lit("")), F.lit("ALL")).alias("level"),
+        F.grouping(station).alias("_any_station"), sum(F.grouping(c) for c in others).alias("_open"))
+    whole = F.sum(F.when(F.col("_open") == len(others), F.col("riders"))).over(Window.partitionBy("month", "_any_station", station))
+    return totals.withColumn("share", F.col("riders") / F.nullif(whole, F.lit(0.0))).select(
+        "level", "month", *DASHBOARD_CHOICES, "riders", "transfers", "share")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import month_key
 from farebox.operators import analytics, cleaning
+from farebox.plans import incremental
 from farebox.plans.hourly import clean_unique, raw_hourly
 from farebox.schemas import CLEAN_COLUMNS, YEARS
 from farebox.session import work_area
@@ -144,6 +145,17 @@ def refresh_daily_station_totals(spark: SparkSession, clean_path: str, daily_pat
     return sorted(months)
 
 
+def take_in_pages(raw: DataFrame, clean_path: str, daily_path: str) -> list[str]:
+    """Add raw pages to the stored clean rows and rebuild the daily totals of the months they touch.
+
+    Months count as touched even if all their rows were stored before, so a run that stopped
+    between the two steps is mended by repeating it. Returns the touched months.
+    """
+    clean = cleaning.clean_rows(raw)
+    incremental.append_hourly_rows(clean, clean_path)
+    return refresh_daily_station_totals(raw.sparkSession, clean_path, daily_path, clean)
+
+
 def daily_station_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the daily station totals, returning the stored table."""
     out = work_area(spark, "daily-station-totals")
