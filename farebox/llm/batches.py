@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def give_back_memory() -> None:
+    """Return free memory to the system: Python workers outlive their tasks and share an executor's limit."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # offered by glibc only
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches of about ``size`` bytes of text."""
     for batch in batches:
@@ -41,7 +49,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = PIECE_BYTES
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
-    pa.default_memory_pool().release_unused()  # workers outlive their tasks
+    give_back_memory()
 
 
 def add_columns(docs: DataFrame, text: str, added: StructType,
