@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farebox.functions.text import INTEGER_PATTERN
 from farebox.functions.timestamps import parse_timestamp_lenient, reading_timestamp
 from farebox.operators import analytics, turnstile
+from farebox.plans import storage
 from farebox.schemas import CLEAN_SCHEMA
 from farebox.sources import warehouse
 
@@ -37,6 +38,37 @@ def test_station_shares_and_a_system_without_riders(spark):
     assert nobody.total_ridership == 0 and nobody.share is None
 
 
+def test_busy_hours_share_a_rank_and_the_next_one_skips(spark):
+    rows = [("A", 1, 8, 10.0), ("B", 2, 8, 5.0), ("A", 1, 17, 15.0), ("A", 1, 3, 1.0)]
+    assert sorted(tuple(r) for r in analytics.peak_hours(rides(spark, rows)).collect()) == [(3, 1.0, 3), (8, 15.0, 1), (17, 15.0, 1)]
+
+
+def test_weekdays_average_over_their_dates_with_data(spark):
+    rows = [("A", 2, 8, 10.0), ("B", 2, 9, 20.0), ("A", 9, 8, 50.0), ("A", 3, 8, 7.0)]  # two Mondays and a Tuesday
+    assert {tuple(r) for r in analytics.weekday_profile(rides(spark, rows)).collect()} == {("Monday", 80.0, 2, 40.0), ("Tuesday", 7.0, 1, 7.0)}
+
+
+def test_lines_get_full_credit_or_an_even_split(spark):
+    lines = spark.createDataFrame([("A", "4"), ("A", " w"), ("A", "W"), ("B", "4")], "station_complex_id string, line_code string")
+    found = {tuple(r) for r in analytics.line_ridership(rides(spark, [("A", 1, 8, 10.0), ("B", 1, 8, 3.0), ("C", 1, 8, 2.0)]), lines).collect()}
+    assert {r[1:] for r in found if r[0] == "4"} == {(13.0, 8.0)} and {r[1:] for r in found if r[0] == "W"} == {(10.0, 5.0)}
+    assert sum(r[2] for r in found) == 15.0 and len(found) == 3
+
+
+def test_holidays_are_compared_with_ordinary_days_of_their_weekday(spark):
+    holidays = spark.createDataFrame([(dt.date(2023, 1, 16), "Made-up Day"), (dt.date(2023, 1, 2), "Other Day")], "holiday_date date, holiday_name string")
+    rows = [("A", 16, 8, 30.0), ("A", 9, 8, 50.0), ("B", 23, 8, 70.0), ("A", 2, 8, 1.0), ("A", 10, 8, 999.0)]
+    found = {r.holiday_name: (r.riders, r.baseline) for r in analytics.holiday_effect(rides(spark, rows), holidays).collect()}
+    assert found == {"Made-up Day": (30.0, 60.0), "Other Day": (1.0, 60.0)}
+
+
+def test_pages_of_rides_follow_time_then_all_other_columns(spark):
+    rows = rides(spark, [("B", 1, 9, 1.0), ("B", 1, 8, 2.0), ("A", 1, 8, 3.0), ("A", 2, 8, 4.0), ("A", 1, 8, 1.0)]).withColumn("year", F.lit(2023))
+    found = [(r.position, r.station_complex_id, r.ridership) for r in storage.ordered_page(rows, offset=1, limit=3).orderBy("position").collect()]
+    assert found == [(2, "A", 3.0), (3, "B", 2.0), (4, "B", 1.0)]
+    assert storage.ordered_page(rows, offset=5, limit=3).collect() == []
+
+
 def test_text_that_ends_in_a_line_break_is_no_value(spark):
     df = spark.createDataFrame([("2023-01-01T08:00:00\n", "01/02/2023\n", "12\n")], "t string, d string, n string")
     row = df.select(parse_timestamp_lenient("t"), reading_timestamp("d", F.lit("08:00:00")), F.col("n").rlike(INTEGER_PATTERN)).first()
