@@ -109,7 +109,7 @@ def with_previous_reading(readings: DataFrame, key: list[str] | None = None) ->
     table uses ``turnstile_id``). The window runs per device and day; the first reading of
     a day takes the last reading of the device's previous day with data from a carry table
     of one row per device-day. Given the output of ``preferred_readings``, the window
-    reuses its partitioning and order.
+    reuses its partitioning and order. Keys are never null.
     """
     key = list(key or DEVICE)
     slice_key = [*key, "_day"]
@@ -124,11 +124,8 @@ def with_previous_reading(readings: DataFrame, key: list[str] | None = None) ->
     carry = lasts.select(
         *slice_key,
         F.lag("_last").over(Window.partitionBy(*key).orderBy("_day")).alias("_carry"))
-    # A null-safe key keeps Spark from inferring extra filters for the carry side only, so
-    # both sides stay the same plan below the window and share one exchange.
-    carry = carry.select(*[F.col(c).alias(f"_k_{c}") for c in slice_key], "_carry")
-    cond = [r[c].eqNullSafe(carry[f"_k_{c}"]) for c in slice_key]
-    joined = r.join(carry, cond, "left").drop(*[f"_k_{c}" for c in slice_key])
+    # Equal keys let the join take the rows as the window left them, without another shuffle.
+    joined = r.join(carry, slice_key, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     keep = [c for c in readings.columns if c != "_day"]
     return (joined.withColumn("_p", prev)

@@ -163,3 +163,14 @@ def test_stations_extend_without_renumbering(spark):
     added = ts.extend_stations_dim(first, ts.station_name_map(late))
     got = sorted(tuple(r) for r in first.union(added).collect())
     assert got == [(1, "B ST"), (2, "D ST"), (3, "A ST"), (4, "C ST")]
+
+
+def test_carried_readings_leave_the_other_rows_where_they_are(spark, small):
+    readings = ts.preferred_readings(spark.read.parquet(f"{small}/turnstile_raw.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ts.counter_deltas(readings)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = plan.split("Join", 1)[1].split("Window", 1)[0]
+    assert "Exchange" not in joined
