@@ -143,12 +143,13 @@ def holiday_comparison(daily_system: DataFrame, holidays: DataFrame, value: str)
     keyed = daily_system.where(F.col("date").isNotNull()).select(
         "date", F.col(value).alias("riders"),
         F.year("date").alias("_y"), F.month("date").alias("_m"), F.dayofweek("date").alias("_d"))
-    ordinary = keyed.join(h, "date", "left_anti")
-    baseline = ordinary.groupBy("_y", "_m", "_d").agg(F.avg("riders").alias("baseline"))
-    return (keyed.join(h, "date")
-                 .join(baseline, ["_y", "_m", "_d"], "left")
-                 .select("date", "holiday_name", "riders", "baseline",
-                         (F.try_divide(F.col("riders"), F.col("baseline")) - 1).alias("change")))
+    # One pass over the daily totals: holidays are marked and left out of the mean of their group.
+    marked = keyed.join(h.withColumn("_holiday", F.lit(True)), "date", "left")
+    ordinary = F.when(F.col("_holiday").isNull(), F.col("riders"))
+    return (marked.withColumn("baseline", F.avg(ordinary).over(Window.partitionBy("_y", "_m", "_d")))
+                  .where("_holiday")
+                  .select("date", "holiday_name", "riders", "baseline",
+                          (F.try_divide(F.col("riders"), F.col("baseline")) - 1).alias("change")))
 
 
 def holiday_effect(rides: DataFrame, holidays: DataFrame) -> DataFrame:
