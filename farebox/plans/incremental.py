@@ -25,6 +25,26 @@ def null_safe_anti_join(new: DataFrame, stored: DataFrame, columns: list[str]) -
     return new.join(stored.select(*columns), cond, "left_anti")
 
 
+# The hashes of so many new rows at most are sent to every executor.
+SMALL_BATCH = 5_000_000
+
+# With more ranges of dates than this, all stored readings are compared.
+MAX_DATE_RANGES = 50
+
+
+def possible_copies(stored: DataFrame, fresh: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored rows whose hash occurs in ``fresh``, so that few of them are shuffled for the comparison.
+
+    What a small batch costs then depends on its own rows, not on how many are stored. A batch of
+    more than SMALL_BATCH rows is compared with all of ``stored``.
+    """
+    if fresh.count() > SMALL_BATCH:
+        return stored
+    hashes = fresh.select(F.xxhash64(*columns).alias("_hash"))
+    same_types = [F.col(c).cast(fresh.schema[c].dataType) for c in columns]
+    return stored.withColumn("_hash", F.xxhash64(*same_types)).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
+
+
 def within_batch_range(stored: DataFrame, new: DataFrame, *columns: Column) -> DataFrame:
     """Stored rows that lie in the new batch's range of every column, or have no value there.
 
@@ -58,15 +78,15 @@ def refresh_readers(spark: SparkSession, path: str, table: str | None = None) ->
 # Hourly rows
 
 
-def new_hourly_rows(new_clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """Deduplicated clean rows of ``new_clean`` that are not already in ``stored``.
+def new_hourly_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``fresh``, which has no copies, that are not already in ``stored``.
 
     Only stored rows in the range of dates that the new rows span are read; the range of years
     prunes whole partitions.
     """
-    fresh = cleaning.dedup_global(new_clean)
-    candidates = within_batch_range(stored, new_clean, F.col("year"), F.col("date"))
-    return null_safe_anti_join(fresh, candidates, [*CLEAN_COLUMNS, "year"])
+    columns = [*CLEAN_COLUMNS, "year"]
+    candidates = within_batch_range(stored, fresh, F.col("year"), F.col("date"))
+    return null_safe_anti_join(fresh, possible_copies(candidates, fresh, columns), columns)
 
 
 def _append_via(added: DataFrame, table_path: str, added_path: str | None,
@@ -95,9 +115,13 @@ def append_hourly_rows(new_clean: DataFrame, table_path: str, table: str | None
     written there, as a record of the batch, and appended from that copy.
     """
     spark = new_clean.sparkSession
-    stored = read_or_empty(spark, table_path, cleaning.dedup_global(new_clean).schema)
-    added = new_hourly_rows(new_clean, stored).sortWithinPartitions("date")
-    n = _append_via(added, table_path, added_path, "year")
+    fresh = cleaning.dedup_global(new_clean).persist()
+    try:
+        stored = read_or_empty(spark, table_path, fresh.schema)
+        added = new_hourly_rows(fresh, stored).sortWithinPartitions("date")
+        n = _append_via(added, table_path, added_path, "year")
+    finally:
+        fresh.unpersist()
     refresh_readers(spark, table_path, table)
     return n
 

@@ -97,3 +97,11 @@ def test_daily_station_totals_refresh_touches_only_new_months(spark, small, scra
     assert _same(stored, full)
     all_months = spark.read.parquet(daily).select("month").distinct().count()
     assert 0 < len(months) <= all_months
+
+
+def test_small_batch_is_compared_with_possible_copies_only(spark):
+    stored = spark.range(1000).select(F.col("id").alias("a"), F.when(F.col("id") != 7, F.lit("x")).alias("b"))
+    fresh = spark.createDataFrame([(7, None), (8, "x"), (9, "y")], "a bigint, b string")
+    left = incremental.possible_copies(stored, fresh, ["a", "b"])
+    assert sorted(r["a"] for r in left.collect()) == [7, 8]
+    assert [r["a"] for r in incremental.null_safe_anti_join(fresh, left, ["a", "b"]).collect()] == [9]
