@@ -42,6 +42,16 @@ def reading_timestamp(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reading_ts", reading_ts_expr("reading_date", "reading_time"))
 
 
+def numbered_files(raw: DataFrame) -> DataFrame:
+    """``source_file`` and ``_file``: the weekly files numbered in the order of their names.
+
+    The least number of a group is found by hashing, while the least of texts would need all its
+    rows sorted. There is one row per file, small enough to go to every executor.
+    """
+    return F.broadcast(raw.select("source_file").distinct().select(
+        "source_file", F.row_number().over(Window.orderBy("source_file")).alias("_file")))
+
+
 def station_name_map(raw: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """One row per distinct non-null raw station text with its normalized ``station_name``.
 

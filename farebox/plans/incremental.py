@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.timestamps import reading_timestamp
 from farebox.operators import cleaning
+from farebox.operators.turnstile import numbered_files
 from farebox.schemas import CLEAN_COLUMNS, TURNSTILE_DATA_COLUMNS
 from farebox.sources import fs
 
@@ -133,17 +133,28 @@ def append_hourly_rows(new_clean: DataFrame, table_path: str, table: str | None
 def distinct_readings(raw: DataFrame) -> DataFrame:
     """One row per distinct combination of the eleven data columns, with the first file
     (by name) that carried it."""
-    return raw.groupBy(*TURNSTILE_DATA_COLUMNS).agg(F.min("source_file").alias("source_file"))
+    files = numbered_files(raw)
+    return (raw.join(files, "source_file", "left").groupBy(*TURNSTILE_DATA_COLUMNS).agg(F.min("_file").alias("_file"))
+               .join(files, "_file", "left").select(*TURNSTILE_DATA_COLUMNS, "source_file"))
 
 
-def new_readings(new_raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct readings of ``new_raw`` that match no stored reading (nulls equal).
+def within_batch_dates(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored readings whose date text may occur in ``fresh``, or that have none.
 
-    Only stored readings in the range of the batch's dates, or without a valid date, are compared.
+    Dates are compared as text, in one range per first two characters (the month), so that the
+    Parquet scan skips what lies outside and odd texts do not widen the other ranges.
     """
-    fresh = distinct_readings(new_raw)
-    day = reading_timestamp("reading_date", F.lit("00:00:00")).cast("date")
-    candidates = within_batch_range(stored, new_raw, day)
+    day = F.col("reading_date")
+    ranges = fresh.select(day).where(day.isNotNull()).distinct().groupBy(F.substring(day, 1, 2)).agg(
+        F.min(day).alias("low"), F.max(day).alias("high")).limit(MAX_DATE_RANGES + 1).collect()
+    if len(ranges) > MAX_DATE_RANGES:
+        return stored
+    return stored.where(reduce(lambda a, r: a | day.between(r["low"], r["high"]), ranges, day.isNull()))
+
+
+def new_readings(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Readings of ``fresh``, which has no copies, that match no stored reading (nulls equal)."""
+    candidates = possible_copies(within_batch_dates(stored, fresh), fresh, TURNSTILE_DATA_COLUMNS)
     return null_safe_anti_join(fresh, candidates, TURNSTILE_DATA_COLUMNS)
 
 
@@ -156,7 +167,11 @@ def append_readings(new_raw: DataFrame, readings_path: str, table: str | None =
     from farebox.schemas import TURNSTILE_SCHEMA
     spark = new_raw.sparkSession
     stored = read_or_empty(spark, readings_path, TURNSTILE_SCHEMA)
-    added = new_readings(new_raw, stored).sortWithinPartitions("reading_date")
-    n = _append_via(added, readings_path, added_path, None)
+    fresh = distinct_readings(new_raw).persist()
+    try:
+        added = new_readings(fresh, stored).sortWithinPartitions("reading_date")
+        n = _append_via(added, readings_path, added_path, None)
+    finally:
+        fresh.unpersist()
     refresh_readers(spark, readings_path, table)
     return n

@@ -105,3 +105,15 @@ def test_small_batch_is_compared_with_possible_copies_only(spark):
     left = incremental.possible_copies(stored, fresh, ["a", "b"])
     assert sorted(r["a"] for r in left.collect()) == [7, 8]
     assert [r["a"] for r in incremental.null_safe_anti_join(fresh, left, ["a", "b"]).collect()] == [9]
+
+
+def test_odd_dates_do_not_widen_the_compared_range(spark):
+    dates = lambda *texts: spark.createDataFrame([(t,) for t in texts], "reading_date string")
+    stored = dates("", None, "01/07/2023", "06/30/2023", "07/01/2023", "07/05/2023", "2023-07-04", "2023-08-04")
+    kept = incremental.within_batch_dates(stored, dates("07/01/2023", "07/03/2023", "", "2023-07-04"))
+    assert {r["reading_date"] for r in kept.collect()} == {"", None, "07/01/2023", "2023-07-04"}
+
+
+def test_first_file_of_a_reading_is_found_without_sorting(spark, small):
+    found = incremental.distinct_readings(spark.read.parquet(f"{small}/turnstile_raw.parquet"))
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
