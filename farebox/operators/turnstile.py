@@ -76,6 +76,12 @@ def audit_priority() -> F.Column:
     return F.when(pos == 0, F.lit(len(READING_TYPE_PRIORITY) + 1)).otherwise(pos)
 
 
+def preference() -> F.Column:
+    """Smallest for the reading that counts if a device has several at one time."""
+    return F.struct(audit_priority().alias("priority"), F.col("entries").isNull().alias("no_entries"), "entries",
+                    F.col("exits").isNull().alias("no_exits"), "exits", F.col("reading_type").isNotNull().alias("typed"), "reading_type")
+
+
 def preferred_readings(readings: DataFrame) -> DataFrame:
     """One reading per device and time, with the day slice ``_day`` kept for the deltas.
 
@@ -128,7 +134,10 @@ def with_previous_reading(readings: DataFrame, key: list[str] | None = None) ->
     w = Window.partitionBy(*slice_key).orderBy("reading_ts")
     point = F.struct(F.col("reading_ts").alias("ts"), F.col("entries").alias("e"),
                      F.col("exits").alias("x"))
-    r = (readings.withColumn("_prev", F.lag(point).over(w))
+    # Plain columns are looked up, since Spark would shuffle a struct built here beside them, and then
+    # could not use the same shuffle for the carry table.
+    before = F.struct(*[F.lag(c).over(w).alias(n) for c, n in (("reading_ts", "ts"), ("entries", "e"), ("exits", "x"))])
+    r = (readings.withColumn("_prev", F.when(F.row_number().over(w) > 1, before))
                  .withColumn("_is_last", F.lead("reading_ts").over(w).isNull()))
     lasts = r.where("_is_last").select(*slice_key, point.alias("_last"))
     carry = lasts.select(
@@ -207,6 +216,8 @@ def number_devices(devices: DataFrame) -> DataFrame:
 
     Devices are numbered within their booth; only one count per booth meets in one task.
     """
+    # Stating that booths are never null lets both uses of the devices share one plan.
+    devices = devices.where(F.col("control_area").isNotNull())
     areas = devices.groupBy("control_area").agg(F.count(F.lit(1)).alias("_n"))
     before = areas.select("control_area", (F.sum("_n").over(Window.orderBy("control_area"))
                                            - F.col("_n")).alias("_before"))
@@ -247,6 +258,18 @@ def readings_fact(dedup: DataFrame, turnstiles: DataFrame) -> DataFrame:
                                            "entries", "exits")
 
 
+def readings_by_id(raw: DataFrame, turnstiles: DataFrame) -> DataFrame:
+    """The rows of ``readings_fact`` from raw readings and stored turnstiles.
+
+    Devices are replaced by their ids first, so their texts are not shuffled. Copies and other readings of
+    one time are combined before the only shuffle; the order by days that deltas need is not made here.
+    """
+    keys = turnstiles.select(*DEVICE, F.col("id").alias("turnstile_id"))
+    timed = reading_timestamp(raw).where(F.col("reading_ts").isNotNull()).join(keys, DEVICE)
+    return timed.groupBy("turnstile_id", "reading_ts").agg(F.min(preference()).alias("_best")).select(
+        "turnstile_id", "reading_ts", "_best.reading_type", "_best.entries", "_best.exits")
+
+
 def daily_ridership(deltas: DataFrame, turnstiles: DataFrame,
                     key: list[str] | None = None) -> DataFrame:
     """Net entries and exits per station and calendar day of the closing reading.

@@ -60,7 +60,7 @@ def write_model(model: TurnstileChain, out: str) -> dict[str, str]:
         "overwrite").parquet(paths["turnstiles"])
     turnstiles = spark.read.parquet(paths["turnstiles"])
     ts.check_turnstile_stations(turnstiles, stations)
-    ts.readings_fact(model.dedup, turnstiles).write.mode("overwrite").parquet(paths["readings"])
+    ts.readings_by_id(model.raw, turnstiles).write.mode("overwrite").parquet(paths["readings"])
     # Stating that ids are never null lets both uses of the readings share one shuffle.
     readings = spark.read.parquet(paths["readings"]).where(F.col("turnstile_id").isNotNull() & F.col("reading_ts").isNotNull())
     deltas = ts.valid_deltas(readings, model.max_delta, key=["turnstile_id"])

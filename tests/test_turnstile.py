@@ -27,6 +27,30 @@ def entry_deltas(spark, counters, max_delta=10_000):
         [r["entry_spike"] for r in out]
 
 
+def test_readings_are_shuffled_once_for_their_deltas(spark, scratch):
+    """The carry table uses the shuffle that the deltas need anyway."""
+    rows = [("01-00-00", f"01/{day:02d}/2023", "04:00:00", "REGULAR", 100 * day, 7 * day, "PIER") for day in range(1, 9)]
+    ts.dedup_audit_rows(readings(spark, rows)).write.parquet(f"{scratch}/readings")
+    stored = spark.read.parquet(f"{scratch}/readings").where("scp is not null and unit is not null and control_area is not null and reading_ts is not null")
+    kept = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = ts.valid_deltas(stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", kept)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_ids_replace_devices_before_the_readings_are_shuffled(spark):
+    rows = [("01-00-00", "01/02/2023", t, typ, e, 0, "PIER") for t, typ, e in (
+        ("04:00:00", "REGULAR", 5), ("04:00:00", "RECOVR AUD", 4), ("08:00:00", "RECOVR AUD", 9), ("bad", "REGULAR", 1))]
+    raw = readings(spark, rows)
+    turnstiles = spark.createDataFrame([(7, "A001", "R001", "01-00-00", 1)], "id long, control_area string, unit string, scp string, station_id long")
+    by_id = ts.readings_by_id(raw, turnstiles)
+    assert sorted(map(tuple, by_id.collect())) == sorted(map(tuple, ts.readings_fact(ts.dedup_audit_rows(raw), turnstiles).collect()))
+    assert [(r.turnstile_id, r.entries) for r in by_id.orderBy("reading_ts").collect()] == [(7, 5), (7, 9)]
+
+
 def test_counter_reset(spark):
     net, reset, _ = entry_deltas(spark, [100, 150, 20, 50])
     assert net == [None, 50, None, 30]
