@@ -138,24 +138,32 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
                .join(files, "_file", "left").select(*TURNSTILE_DATA_COLUMNS, "source_file"))
 
 
+def unseen_readings(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct readings of ``arriving`` that match no stored one (nulls equal), with their first file.
+
+    Both sides are grouped together, stored rows as file 0, so copies are combined before the one
+    shuffle and nothing is sorted.
+    """
+    files = numbered_files(arriving)
+    numbered = arriving.join(files, "source_file", "left").select(*TURNSTILE_DATA_COLUMNS, "_file")
+    both = numbered.unionByName(stored.select(*TURNSTILE_DATA_COLUMNS, F.lit(0).alias("_file")))
+    first = both.groupBy(*TURNSTILE_DATA_COLUMNS).agg(F.min("_file").alias("_file"))
+    return first.where("_file > 0").join(files, "_file").select(*TURNSTILE_DATA_COLUMNS, "source_file")
+
+
 def within_batch_dates(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored readings whose date text may occur in ``fresh``, or that have none.
 
-    Dates are compared as text, in one range per first two characters (the month), so that the
-    Parquet scan skips what lies outside and odd texts do not widen the other ranges.
+    Dates are compared as text, in one range per first two characters (the month) and year, so that
+    the Parquet scan skips what lies outside and odd texts do not widen the other ranges.
     """
     day = F.col("reading_date")
-    ranges = fresh.select(day).where(day.isNotNull()).distinct().groupBy(F.substring(day, 1, 2)).agg(
+    year = F.substring(day, 7, 4)
+    ranges = fresh.select(day).where(day.isNotNull()).distinct().groupBy(F.substring(day, 1, 2), year.alias("year")).agg(
         F.min(day).alias("low"), F.max(day).alias("high")).limit(MAX_DATE_RANGES + 1).collect()
     if len(ranges) > MAX_DATE_RANGES:
         return stored
-    return stored.where(reduce(lambda a, r: a | day.between(r["low"], r["high"]), ranges, day.isNull()))
-
-
-def new_readings(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Readings of ``fresh``, which has no copies, that match no stored reading (nulls equal)."""
-    candidates = possible_copies(within_batch_dates(stored, fresh), fresh, TURNSTILE_DATA_COLUMNS)
-    return null_safe_anti_join(fresh, candidates, TURNSTILE_DATA_COLUMNS)
+    return stored.where(reduce(lambda a, r: a | (day.between(r["low"], r["high"]) & (year == r["year"])), ranges, day.isNull()))
 
 
 def append_readings(new_raw: DataFrame, readings_path: str, table: str | None = None,
@@ -167,11 +175,11 @@ def append_readings(new_raw: DataFrame, readings_path: str, table: str | None =
     from farebox.schemas import TURNSTILE_SCHEMA
     spark = new_raw.sparkSession
     stored = read_or_empty(spark, readings_path, TURNSTILE_SCHEMA)
-    fresh = distinct_readings(new_raw).persist()
+    arriving = new_raw.select(*TURNSTILE_DATA_COLUMNS, "source_file").persist()
     try:
-        added = new_readings(fresh, stored).sortWithinPartitions("reading_date")
+        added = unseen_readings(arriving, within_batch_dates(stored, arriving)).sortWithinPartitions("reading_date")
         n = _append_via(added, readings_path, added_path, None)
     finally:
-        fresh.unpersist()
+        arriving.unpersist()
     refresh_readers(spark, readings_path, table)
     return n

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import cleaning
 from farebox.plans import incremental
-from farebox.schemas import CLEAN_COLUMNS, TURNSTILE_DATA_COLUMNS
+from farebox.schemas import CLEAN_COLUMNS, TURNSTILE_DATA_COLUMNS, TURNSTILE_SCHEMA
 from farebox.sources import raw_pages
 from farebox.streaming import ingest
 
@@ -41,6 +41,19 @@ def test_readings_append_keeps_first_file(spark, small, scratch):
     assert _same(stored, incremental.distinct_readings(raw))
 
 
+def test_unseen_readings_are_found_without_sorting(spark, scratch):
+    """Made-up readings: copies, a null that equals a stored null, and another count at a stored time."""
+    row = lambda entries, file, day="01/02/2023", station="PIER": ("A1", "R1", "01", station, None, "IND", day, "04:00:00", "REGULAR", entries, 5, file)
+    stored = spark.createDataFrame([row(1, "a.txt"), row(None, "a.txt"), row(2, "a.txt", "01/02/2022")], TURNSTILE_SCHEMA)
+    arriving = spark.createDataFrame([row(1, "b.txt"), row(None, "b.txt"), row(2, "c.txt"), row(2, "b.txt"), row(3, "c.txt", None)], TURNSTILE_SCHEMA)
+    unseen = incremental.unseen_readings(arriving, stored)
+    assert sorted((r.entries, r.reading_date, r.source_file) for r in unseen.collect()) == [(2, "01/02/2023", "b.txt"), (3, None, "c.txt")]
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
+    near = incremental.within_batch_dates(stored, arriving)
+    assert {r.reading_date for r in near.collect()} == {"01/02/2023"}
+
+
 def test_hourly_stream_resumes_from_checkpoint(spark, small, scratch):
     raw = spark.read.parquet(f"{small}/hourly_raw.parquet")
     source, table, chk = (os.path.join(scratch, n) for n in ("src", "clean", "chk"))
