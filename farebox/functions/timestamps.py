@@ -52,6 +52,5 @@ def reading_timestamp(reading_date: Column | str, reading_time: Column | str) ->
 
 
 def month_key(date: Column | str) -> Column:
-    """``YYYY-MM`` text of a date, computed from its year and month numbers (zone-free)."""
-    d = _col(date)
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    """``YYYY-MM`` text of a date (zone-free); null for null."""
+    return F.substring(_col(date).cast("string"), 1, 7)

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from farebox.functions import month_key
 from farebox.functions.timestamps import reading_timestamp
 from farebox.operators import turnstile as ts
-from farebox.plans.incremental import distinct_readings, null_safe_anti_join
+from farebox.plans.incremental import unseen_readings
 from farebox.schemas import DEVICE, TURNSTILE_DATA_COLUMNS
 from farebox.sources import fs
 
 _COUNTERS = "reading_type string, entries bigint, exits bigint"
 SCHEMAS = {
     "received": ", ".join(f"{c} {'bigint' if c in ('entries', 'exits') else 'string'}" for c in TURNSTILE_DATA_COLUMNS)
-                + ", source_file string, month string",
+                + ", source_file string, reading_ts timestamp_ntz, month string",
     "stations": "id bigint, station_name string",
     "turnstiles": "id bigint, control_area string, unit string, scp string, station_id bigint, named_at timestamp_ntz",
     "readings": f"turnstile_id bigint, reading_ts timestamp_ntz, {_COUNTERS}, month string",
@@ -40,10 +40,14 @@ KEYS = {"stations": ["id"], "turnstiles": ["id"], "readings": ["turnstile_id", "
         "device_days": ["turnstile_id", "date"], "daily": ["station_id", "date"]}
 
 
-def _preference() -> Column:
-    """Smallest for the reading that counts if a turnstile has several at one time."""
-    return F.struct(ts.audit_priority().alias("priority"), F.col("entries").isNull().alias("no_entries"), "entries",
-                    F.col("exits").isNull().alias("no_exits"), "exits", F.col("reading_type").isNotNull().alias("typed"), "reading_type")
+def first_rows(rows: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    """The first row of every key in the given order.
+
+    Rows are sorted once, where they meet. An aggregate over several columns would sort them before
+    the shuffle too, as would a limit on row numbers, though hardly any key has more than one row.
+    """
+    earlier = F.lag(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_earlier", earlier).where(F.col("_earlier").isNull()).drop("_earlier")
 
 
 class TurnstileDatabase:
@@ -64,15 +68,15 @@ class TurnstileDatabase:
     def _rows(self, table: str, loads: list[str]) -> DataFrame:
         path, schema = f"{self.folder}/{table}", f"{SCHEMAS[table]}, load string"
         if not loads or not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            # A filter that nothing passes lets Spark drop joins with these rows before they run.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(path).where(F.col("load").isin(loads))
 
     def _latest(self, table: str, loads: list[str], rows: DataFrame | None = None) -> DataFrame:
         rows = self._rows(table, loads) if rows is None else rows
         if len(loads) < 2:
             return rows.drop("load")
-        rest = [c for c in rows.columns if c not in (*KEYS[table], "load")]
-        return rows.groupBy(*KEYS[table]).agg(F.max_by(F.struct(*rest), "load").alias("_row")).select(*KEYS[table], "_row.*")
+        return first_rows(rows, KEYS[table], F.desc("load")).drop("load")
 
     def _store(self, table: str, rows: DataFrame, load: str, by: str | None = None) -> None:
         writer = rows.write.partitionBy(by) if by else rows.write
@@ -121,7 +125,7 @@ class TurnstileDatabase:
         load = f"{len(done):06d}-{uuid.uuid4().hex[:8]}"
         both = [*done, load]
         self._store("received", self._not_received(arriving, done), load, "month")
-        added = ts.reading_timestamp(self._rows("received", [load]))
+        added = self._rows("received", [load])
         names = ts.station_name_map(added, self.aliases)
         timed = added.where(F.col("reading_ts").isNotNull())
 
@@ -133,16 +137,20 @@ class TurnstileDatabase:
         self.spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").parquet(f"{self.folder}/loads")
         return load
 
-    def _months(self, rows: DataFrame) -> Column:
-        """Whether a stored row lies in a calendar month of ``rows``, or like some of them in none."""
+    def _near(self, table: str, done: list[str], rows: DataFrame) -> DataFrame:
+        """Stored rows that lie in a calendar month of ``rows``, or like some of them in none."""
+        stored = self._rows(table, done)
+        if not done:
+            return stored
         months = [r["month"] for r in rows.select("month").distinct().collect()]
-        return F.coalesce(F.col("month").isin([m for m in months if m]), F.lit(None in months))
+        return stored.where(F.when(F.col("month").isNull(), F.lit(None in months)).otherwise(F.col("month").isin([m for m in months if m])))
 
     def _not_received(self, arriving: DataFrame, done: list[str]) -> DataFrame:
-        dated = arriving.withColumn("month", month_key(reading_timestamp("reading_date", F.lit("00:00:00")).cast("date")))
-        stored = self._rows("received", done).where(self._months(dated))
-        return null_safe_anti_join(distinct_readings(arriving), stored, TURNSTILE_DATA_COLUMNS).withColumn(
-            "month", month_key(reading_timestamp("reading_date", F.lit("00:00:00")).cast("date")))
+        """Distinct arriving rows that equal no stored one, with their time and month."""
+        month = month_key(reading_timestamp("reading_date", F.lit("00:00:00")).cast("date"))
+        stored = self._near("received", done, arriving.select("reading_date").distinct().withColumn("month", month))
+        return ts.reading_timestamp(unseen_readings(arriving, stored)).withColumn(
+            "month", F.coalesce(month_key(F.col("reading_ts").cast("date")), month))
 
     def _linked(self, timed: DataFrame, names: DataFrame, stations: DataFrame, old: DataFrame) -> DataFrame:
         """The turnstiles of the new readings, linked to the station of their latest named reading.
@@ -165,10 +173,9 @@ class TurnstileDatabase:
     def _better_readings(self, timed: DataFrame, turnstiles: DataFrame, done: list[str]) -> DataFrame:
         """New readings at times without one, and those preferred to the stored reading of their time."""
         keys = turnstiles.select(*DEVICE, F.col("id").alias("turnstile_id"))
-        fresh = timed.join(keys, DEVICE).groupBy("turnstile_id", "reading_ts").agg(F.min(_preference()).alias("new")).withColumn(
-            "month", month_key(F.col("reading_ts").cast("date")))
-        stored = self._rows("readings", done).where(self._months(fresh))
-        old = self._latest("readings", done, stored).select("turnstile_id", "reading_ts", _preference().alias("old"))
+        fresh = first_rows(timed.join(keys, DEVICE).select("turnstile_id", "reading_ts", ts.preference().alias("new")),
+                           ["turnstile_id", "reading_ts"], F.col("new")).withColumn("month", month_key(F.col("reading_ts").cast("date")))
+        old = self._latest("readings", done, self._near("readings", done, timed)).select("turnstile_id", "reading_ts", ts.preference().alias("old"))
         return fresh.join(old, ["turnstile_id", "reading_ts"], "left").where("old is null or new < old").select(
             "turnstile_id", "reading_ts", "new.reading_type", "new.entries", "new.exits", "month")
 
@@ -177,15 +184,17 @@ class TurnstileDatabase:
         day = F.col("reading_ts").cast("date")
         starts = self._rows("readings", both[-1:]).groupBy("turnstile_id").agg(F.min(day).alias("start"))
         first = starts.agg(month_key(F.min("start"))).first()[0]
+        starts = F.broadcast(starts)  # one row per turnstile, so that the readings are shuffled only once, by turnstile and day
         later = self._latest("readings", both, self._rows("readings", both).where(F.col("month") >= F.lit(first)))
         current = later.join(starts, "turnstile_id").where(day >= F.col("start")).select("turnstile_id", "reading_ts", "entries", "exits")
         carried = self._latest("device_days", done).join(starts, "turnstile_id").where("date < start").groupBy("turnstile_id").agg(
             F.max_by("last", "date").alias("last")).select("turnstile_id", "last.*")
         deltas = ts.valid_deltas(current.unionByName(carried), self.max_delta, key=["turnstile_id"])
-        return deltas.join(starts, "turnstile_id").where(day >= F.col("start")).groupBy("turnstile_id", day.alias("date")).agg(
+        days = deltas.groupBy("turnstile_id", day.alias("date")).agg(
             F.sum("net_entries").alias("net_entries"), F.sum("net_exits").alias("net_exits"),
             F.max(F.col("previous_ts").isNotNull()).alias("counted"),
             F.max_by(F.struct("reading_ts", "entries", "exits"), "reading_ts").alias("last"))
+        return days.join(starts, "turnstile_id").where("date >= start").drop("start")
 
     def _changed_days(self, done: list[str], both: list[str]) -> DataFrame:
         """Station-days whose sums differ from the stored ones, compared only where a turnstile changed."""

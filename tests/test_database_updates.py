@@ -51,6 +51,13 @@ def test_taking_in_files_one_by_one_equals_a_full_build(spark, scratch, seed):
     assert stored.changes(again).count() == stored.received(again).count() == 0
 
 
+def test_a_first_file_is_compared_with_nothing(spark, scratch):
+    stored = TurnstileDatabase(spark, f"{scratch}/database")
+    arriving = readings(spark, 4)
+    plan = arriving.join(stored._rows("received", []), "scp", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_an_interrupted_load_leaves_nothing_behind(spark, scratch, monkeypatch):
     raw, stored = readings(spark, 3), TurnstileDatabase(spark, f"{scratch}/database")
     with monkeypatch.context() as patch:
