@@ -285,3 +285,12 @@ def test_spaced_words_are_found_beside_other_single_signs(spark):
 def test_a_sign_is_read_by_more_than_the_letters_beside_it(spark):
     letters = toxicity.letter_model(docs_of(spark, ["stone " * 20 + "atine " * 30 + "bread", "", None]))
     assert toxicity.restore(["st*ne", "at*ne", "br#ad"], letters) == ["stone", "atine", "bread"]
+
+
+def test_test_text_is_sought_in_small_pieces(spark, monkeypatch):
+    """A worker needs many times the memory of the text that it scans at once."""
+    docs = spark.createDataFrame([(i, "word " * 100_000) for i in range(6)], "doc_id long, text string").coalesce(1)
+    at_once = lambda *_: lambda: lambda batch: [[len(batch)] * len(batch), [[]] * len(batch), [[]] * len(batch)]
+    monkeypatch.setattr(decontaminate, "_scanner", at_once)
+    tests = spark.createDataFrame([("a", "some words")], "item_id string, text string")
+    assert {r.n_words for r in decontaminate.find_test_text(docs, tests).collect()} == {2}
