@@ -10,19 +10,28 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.sources import fs
 
 
+#: Groups of rows that are compared by sums of hashes before their rows are compared.
+GROUPS = 4096
+
+
 class BackupError(RuntimeError):
     """Raised when a copy differs from its table, or when there is no complete backup."""
 
 
+def _row_hash(columns: list[str], seed: int = 0) -> Column:
+    """Hash of a whole row. Spark's hash passes over nulls, so their places are hashed too."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
+
+
 def _fingerprint(table: DataFrame) -> tuple:
     """Row count and a sum of row hashes, which do not depend on the order of rows."""
-    hashed = F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)")
+    hashed = _row_hash(sorted(table.columns)).cast("decimal(38,0)")
     return tuple(table.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashed), F.lit(0))).first())
 
 
@@ -65,19 +74,37 @@ def restore(spark: SparkSession, folder: str, target: str, partitions: Mapping[s
     return paths
 
 
+def differing_rows(sides: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Counts per group of rows, and the rows of all groups that are not the same on both sides.
+
+    ``_n`` is 1 in rows of one side and -1 in those of the other. Each side is read where it lies and
+    only sums of two 64-bit hashes per group are shuffled, whatever the size of the tables.
+    """
+    hashes = {f"_h{seed}": _row_hash(columns, seed) for seed in (0, 1)}
+    grouped = sides.withColumns(hashes).withColumn("_group", F.pmod("_h0", F.lit(GROUPS)).cast("int"))
+    # Halves of the hashes are added, so that no sum overflows.
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = grouped.groupBy("_group").agg(
+        F.count_if(F.col("_n") > 0).alias("_old"), F.count_if(F.col("_n") < 0).alias("_new"),
+        *[F.sum(half * F.col("_n")).alias(f"_sum{i}") for i, half in enumerate(halves)])
+    differ = sums.where(" or ".join(["_old != _new", *[f"_sum{i} != 0" for i in range(len(halves))]])).select("_group")
+    return sums, grouped.join(F.broadcast(differ), "_group", "left_semi").select(*columns, "_n")
+
+
 def compare_tables(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows before and after, rows that are missing and rows that are new.
 
     Rows are compared in all columns with nulls equal, and repeated rows count as often as they occur.
+    Only groups of rows whose hashes differ are shuffled to be compared row by row.
     """
     report = None
     for name, old in before.items():
-        new = after[name].select(*old.columns)
-        sides = old.withColumn("_n", F.lit(1)).unionByName(new.withColumn("_n", F.lit(-1)))
-        one = sides.groupBy(*old.columns).agg(F.count_if(F.col("_n") > 0).alias("_old"), F.count_if(F.col("_n") < 0).alias("_new")).agg(
-            F.coalesce(F.sum("_old"), F.lit(0)).alias("rows_before"), F.coalesce(F.sum("_new"), F.lit(0)).alias("rows_restored"),
-            F.coalesce(F.sum(F.greatest(F.col("_old") - F.col("_new"), F.lit(0))), F.lit(0)).alias("missing_rows"),
-            F.coalesce(F.sum(F.greatest(F.col("_new") - F.col("_old"), F.lit(0))), F.lit(0)).alias("extra_rows"))
-        one = one.select(F.lit(name).alias("table_name"), "*")
+        sides = old.withColumn("_n", F.lit(1)).unionByName(after[name].select(*old.columns).withColumn("_n", F.lit(-1)))
+        sums, rows = differing_rows(sides, old.columns)
+        changed = rows.groupBy(*old.columns).agg(F.sum("_n").alias("_more")).agg(
+            F.coalesce(F.sum(F.greatest("_more", F.lit(0))), F.lit(0)).alias("missing_rows"),
+            F.coalesce(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.lit(0)).alias("extra_rows"))
+        one = sums.agg(F.coalesce(F.sum("_old"), F.lit(0)).alias("rows_before"), F.coalesce(F.sum("_new"), F.lit(0)).alias("rows_restored")).crossJoin(
+            changed).select(F.lit(name).alias("table_name"), "*")
         report = one if report is None else report.unionByName(one)
     return report

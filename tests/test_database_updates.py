@@ -102,3 +102,21 @@ def test_only_complete_backups_are_restored_and_repeated_rows_count(spark, scrat
     assert report(table([(1, 1), (1, 1), (None, 2)])) == ("t", 3, 3, 0, 0)
     assert report(table([(1, 1), (7, 7)])) == ("t", 2, 3, 1, 2)
     assert report(table([]))[1:] == (0, 3, 0, 3)
+
+
+def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
+    rows = [(i, None if i % 3 else i, f"row {i % 50}") for i in range(2000)]
+    table = lambda rows: spark.createDataFrame(rows, "a int, b int, c string").repartition(3)
+    sides = lambda new: table(rows).withColumn("_n", F.lit(1)).unionByName(table(new).withColumn("_n", F.lit(-1)))
+    assert backup.differing_rows(sides(rows[::-1]), ["a", "b", "c"])[1].count() == 0
+    few = backup.differing_rows(sides([*rows[1:], rows[5]]), ["a", "b", "c"])[1]
+    assert 2 <= few.count() < 40
+    report = lambda new: tuple(backup.compare_tables({"t": table(rows)}, {"t": table(new)}).first())
+    assert report(rows) == ("t", 2000, 2000, 0, 0)
+    assert report([*rows[1:], rows[5], rows[5]]) == ("t", 2000, 2001, 1, 2)
+
+
+def test_a_value_that_changes_places_with_a_null_is_a_change(spark):
+    table = lambda *row: spark.createDataFrame([row], "a int, b int")
+    assert tuple(backup.compare_tables({"t": table(1, None)}, {"t": table(None, 1)}).first()) == ("t", 1, 1, 1, 1)
+    assert backup._fingerprint(table(1, None)) != backup._fingerprint(table(None, 1))
