@@ -17,7 +17,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions import month_key
 from farebox.functions.timestamps import reading_timestamp
 from farebox.operators import turnstile as ts
 from farebox.plans.incremental import unseen_readings
@@ -27,10 +26,10 @@ from farebox.sources import fs
 _COUNTERS = "reading_type string, entries bigint, exits bigint"
 SCHEMAS = {
     "received": ", ".join(f"{c} {'bigint' if c in ('entries', 'exits') else 'string'}" for c in TURNSTILE_DATA_COLUMNS)
-                + ", source_file string, reading_ts timestamp_ntz, month string",
+                + ", source_file string, reading_ts timestamp_ntz, month date",
     "stations": "id bigint, station_name string",
     "turnstiles": "id bigint, control_area string, unit string, scp string, station_id bigint, named_at timestamp_ntz",
-    "readings": f"turnstile_id bigint, reading_ts timestamp_ntz, {_COUNTERS}, month string",
+    "readings": f"turnstile_id bigint, reading_ts timestamp_ntz, {_COUNTERS}, month date",
     "device_days": "turnstile_id bigint, date date, net_entries bigint, net_exits bigint, counted boolean, "
                    "last struct<reading_ts: timestamp_ntz, entries: bigint, exits: bigint>",
     "daily": "station_id bigint, date date, change string, old_net_entries bigint, new_net_entries bigint, "
@@ -40,6 +39,11 @@ KEYS = {"stations": ["id"], "turnstiles": ["id"], "readings": ["turnstile_id", "
         "device_days": ["turnstile_id", "date"], "daily": ["station_id", "date"]}
 
 
+def month_of(date: Column) -> Column:
+    """First day of the month. Dates are sorted into their folders faster than texts."""
+    return F.trunc(date, "month")
+
+
 def first_rows(rows: DataFrame, keys: list[str], *order: Column) -> DataFrame:
     """The first row of every key in the given order.
 
@@ -147,10 +151,10 @@ class TurnstileDatabase:
 
     def _not_received(self, arriving: DataFrame, done: list[str]) -> DataFrame:
         """Distinct arriving rows that equal no stored one, with their time and month."""
-        month = month_key(reading_timestamp("reading_date", F.lit("00:00:00")).cast("date"))
+        month = month_of(reading_timestamp("reading_date", F.lit("00:00:00")).cast("date"))
         stored = self._near("received", done, arriving.select("reading_date").distinct().withColumn("month", month))
         return ts.reading_timestamp(unseen_readings(arriving, stored)).withColumn(
-            "month", F.coalesce(month_key(F.col("reading_ts").cast("date")), month))
+            "month", F.coalesce(month_of(F.col("reading_ts").cast("date")), month))
 
     def _linked(self, timed: DataFrame, names: DataFrame, stations: DataFrame, old: DataFrame) -> DataFrame:
         """The turnstiles of the new readings, linked to the station of their latest named reading.
@@ -174,7 +178,7 @@ class TurnstileDatabase:
         """New readings at times without one, and those preferred to the stored reading of their time."""
         keys = turnstiles.select(*DEVICE, F.col("id").alias("turnstile_id"))
         fresh = first_rows(timed.join(keys, DEVICE).select("turnstile_id", "reading_ts", ts.preference().alias("new")),
-                           ["turnstile_id", "reading_ts"], F.col("new")).withColumn("month", month_key(F.col("reading_ts").cast("date")))
+                           ["turnstile_id", "reading_ts"], F.col("new")).withColumn("month", month_of(F.col("reading_ts").cast("date")))
         old = self._latest("readings", done, self._near("readings", done, timed)).select("turnstile_id", "reading_ts", ts.preference().alias("old"))
         return fresh.join(old, ["turnstile_id", "reading_ts"], "left").where("old is null or new < old").select(
             "turnstile_id", "reading_ts", "new.reading_type", "new.entries", "new.exits", "month")
@@ -183,7 +187,7 @@ class TurnstileDatabase:
         """Net counts of every turnstile with changed readings for each day from the first change on."""
         day = F.col("reading_ts").cast("date")
         starts = self._rows("readings", both[-1:]).groupBy("turnstile_id").agg(F.min(day).alias("start"))
-        first = starts.agg(month_key(F.min("start"))).first()[0]
+        first = starts.agg(month_of(F.min("start"))).first()[0]
         starts = F.broadcast(starts)  # one row per turnstile, so that the readings are shuffled only once, by turnstile and day
         later = self._latest("readings", both, self._rows("readings", both).where(F.col("month") >= F.lit(first)))
         current = later.join(starts, "turnstile_id").where(day >= F.col("start")).select("turnstile_id", "reading_ts", "entries", "exits")

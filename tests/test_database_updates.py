@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -58,6 +59,14 @@ def test_a_first_file_is_compared_with_nothing(spark, scratch):
     assert "Join" not in plan
 
 
+def test_months_are_dates_also_in_folders_named_without_a_day(spark, scratch):
+    stored = TurnstileDatabase(spark, f"{scratch}/database")
+    load = stored.take_in(readings(spark, 5).where("reading_date like '01/%'"))
+    spark.sql("select 1L as turnstile_id").write.parquet(f"{scratch}/database/readings/load=older/month=2022-11")
+    months = stored._rows("readings", [load, "older"]).select("month").distinct().collect()
+    assert {r.month for r in months} == {dt.date(2023, 1, 1), dt.date(2022, 11, 1)}
+
+
 def test_an_interrupted_load_leaves_nothing_behind(spark, scratch, monkeypatch):
     raw, stored = readings(spark, 3), TurnstileDatabase(spark, f"{scratch}/database")
     with monkeypatch.context() as patch:
