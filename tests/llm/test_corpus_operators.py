@@ -98,6 +98,16 @@ def linked_groups(texts):
     return {i + 1: (len(s), g + 1, g == i) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_texts_are_shuffled_only_to_meet_very_many_candidates(spark, monkeypatch):
+    docs, ids = docs_of(spark, ["one", "two", "three"]).withColumnRenamed("doc_id", "id"), spark.range(2)
+    monkeypatch.setattr(near_dedup, "FEW_IDS", 2)
+    # More ids than Spark would send by itself.
+    many = spark.range(2_000_000)
+    assert near_dedup.texts_of(docs, ids).count() == near_dedup.texts_of(docs, many).where("id < 2").count()
+    monkeypatch.setattr(near_dedup, "FEW_IDS", 2_000_000)
+    assert "SortMergeJoin" not in near_dedup.texts_of(docs, many)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_equal_an_exact_join(spark):
     base = words(200, 4).split()
     texts = [" ".join(base), " ".join(base).upper(), " ".join(base[:150] + ["new"] + base[151:]), " ".join(base[:90]), "a b", "A  b", "c", "", None, "  "]
