@@ -163,6 +163,14 @@ def test_bpe_equals_the_tokenizers_library(spark, tokenizer_folder):
     assert [r.text for r in bpe.decode(encoded.drop("text"), path).orderBy("doc_id").collect()] == [t or "" for t in ODD_TEXTS]
 
 
+def test_texts_are_encoded_in_small_pieces(spark, monkeypatch):
+    """A worker needs many times the memory of the text that it encodes at once."""
+    at_once = lambda texts: (np.full(len(texts), len(texts), np.uint32), np.arange(len(texts) + 1))
+    monkeypatch.setattr(bpe, "_encoder", lambda _: at_once)
+    docs = spark.createDataFrame([(i, "word " * 100_000) for i in range(6)], "doc_id long, text string").coalesce(1)
+    assert {tuple(r.ids) for r in bpe.encode(docs, "any").collect()} == {(2,)}
+
+
 def test_token_store_reads_back_every_document(spark, tmp_path, tokenizer_folder):
     from tokenizers import Tokenizer
 
